@@ -264,3 +264,103 @@ def join_active_intervals(spark: SparkSession, landing_dir: str, as_of=None) ->
     f = Feeds(spark, landing_dir)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     return layers.join_active_intervals(f.ridership_silver(as_of), f.alert_silver(as_of), as_of)
+
+
+# ------------------------------------------------------------------ incremental refresh pieces
+
+def rows_since_high_water(spark: SparkSession, landing_dir: str, prev_as_of=DEFAULT_PREV_AS_OF, as_of=None) -> DataFrame:
+    """Bronze alert rows at ``as_of`` ingested at or after the high water of silver at ``prev_as_of``."""
+    from railpulse.plans import incremental
+
+    f = Feeds(spark, landing_dir)
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    return incremental.rows_since_high_water(f.alert_bronze(as_of), f.alert_silver(to_utc(prev_as_of)))
+
+
+def select_reprocess_rows(spark: SparkSession, landing_dir: str, prev_as_of=DEFAULT_PREV_AS_OF, as_of=None) -> DataFrame:
+    """Bronze alert rows a silver refresh from ``prev_as_of`` to ``as_of`` must recompute."""
+    from railpulse.plans import incremental
+
+    f = Feeds(spark, landing_dir)
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    return incremental.select_reprocess_rows(f.alert_bronze(as_of), f.alert_silver(to_utc(prev_as_of)))
+
+
+def upsert_by_key(spark: SparkSession, landing_dir: str, prev_as_of=DEFAULT_PREV_AS_OF, as_of=None) -> DataFrame:
+    """Bronze alerts at ``prev_as_of`` with the stage at ``as_of`` applied by key (validated first)."""
+    from railpulse.plans import incremental
+
+    f = Feeds(spark, landing_dir)
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    return incremental.upsert_alerts(f.alert_bronze(to_utc(prev_as_of)), f.alert_stage(as_of))
+
+
+def sync_columns(spark: SparkSession, landing_dir: str, prev_as_of=DEFAULT_PREV_AS_OF, as_of=None) -> DataFrame:
+    """Stored bronze alerts at ``prev_as_of`` brought to the layout of the live-marked rows at ``as_of``.
+
+    Shows the merge rule on a real layout change: a column the incoming layout
+    adds (``live``) appears as a typed NULL, columns it lacks are dropped, and
+    changed types are cast.
+    """
+    from railpulse.operators.keyed import sync_columns as sync
+
+    f = Feeds(spark, landing_dir)
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    stored = f.alert_bronze(to_utc(prev_as_of))
+    incoming = layers.mark_live(f.alert_bronze(as_of), f.alert_stage(as_of))
+    return sync(stored, incoming.schema)
+
+
+# ------------------------------------------------------------------ history
+
+def alert_presence_episodes(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+    """Maximal runs of consecutive successful snapshots in which each alert and route was present."""
+    from railpulse.plans import history
+
+    f = Feeds(spark, landing_dir)
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    return history.alert_presence_episodes(f.alert_flat(as_of), f.ok_pulls(S.FEED_ALERTS, as_of))
+
+
+def alert_lifecycle_events(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+    """When each alert and route opened, changed, closed and reopened across snapshots."""
+    from railpulse.plans import history
+
+    f = Feeds(spark, landing_dir)
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    return history.alert_lifecycle_events(f.alert_flat(as_of), f.ok_pulls(S.FEED_ALERTS, as_of))
+
+
+def kpi_history(spark: SparkSession, landing_dir: str, lines: Sequence[str] = S.RIDERSHIP_LINES) -> DataFrame:
+    """Headline alert counts as they stood at every successful alert snapshot."""
+    from railpulse.plans import history
+
+    f = Feeds(spark, landing_dir)
+    return history.kpi_history(f.alert_flat(), f.ok_pulls(S.FEED_ALERTS), lines)
+
+
+def late_data_lookback(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Start date each successful gate-entry pull should request."""
+    from railpulse.plans import history
+
+    f = Feeds(spark, landing_dir)
+    return history.late_data_lookback(f.ridership_by_pull(), f.ok_pulls(S.FEED_GATE_ENTRIES))
+
+
+# ------------------------------------------------------------------ refresh
+
+def refresh_layers(
+    spark: SparkSession, landing_dir: str, as_of=None, station: str = S.HOME_STATION, store_root: str | None = None
+) -> DataFrame:
+    """One pass from landed feeds to gold at ``as_of``; returns the stored line-day facts.
+
+    ``store_root`` holds the stored layers; by default a new folder under the
+    session's ``spark.checkpoint.dir``, so the pass starts from nothing.
+    """
+    import uuid
+
+    from railpulse.plans.refresh import refresh_layers as run
+    from railpulse.session import checkpoint_root
+
+    root = store_root or f"{checkpoint_root(spark)}/railpulse-layers-{uuid.uuid4().hex[:12]}"
+    return run(spark, landing_dir, root, as_of, station)

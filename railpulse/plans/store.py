@@ -1,0 +1,111 @@
+"""Stored layers: table folders under one root plus a commit log.
+
+Every refresh writes each table it changes to a fresh folder of its own
+(never over a folder anything reads), then appends the new folders to the
+``_commits`` log in one write. Readers take, per table (and per partition of
+a partitioned table), the folder of the newest commit. A run that stops
+before its commit leaves the previous state in force; re-running it is
+harmless because every step is a keyed upsert.
+
+Partitioned tables (month-partitioned facts) rewrite only the partitions a
+refresh touches: the new folder holds just those months, and the log points
+each month at its newest folder. Nothing is deleted; old folders are history.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from railpulse.plans.clock import from_micros, micros
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_seq", T.LongType()),
+        T.StructField("as_of_us", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("part", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
+
+class LayerStore:
+    """Versioned tables and their commit log under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.run_id = uuid.uuid4().hex[:12]
+        self._pending: list[tuple[str, str | None, str]] = []
+        self._committed: dict[tuple[str, str | None], str] | None = None
+        self._head: tuple[dt.datetime | None, int] = (None, 0)
+        self._load()
+
+    # ------------------------------------------------------------ commit log
+    def _load(self) -> None:
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            rows = log.groupBy("table", "part").agg(F.max_by("path", "run_seq").alias("path")).collect()
+            head = log.agg(F.max_by("as_of_us", "run_seq").alias("as_of_us"), F.max("run_seq").alias("seq")).first()
+        except AnalysisException:
+            rows, head = [], None
+        self._committed = {(r["table"], r["part"]): r["path"] for r in rows}
+        self._head = (from_micros(head["as_of_us"]), head["seq"]) if head and head["seq"] else (None, 0)
+
+    @property
+    def as_of(self) -> dt.datetime | None:
+        """``as_of`` of the newest committed refresh, or None for an empty store."""
+        return self._head[0]
+
+    # ------------------------------------------------------------ tables
+    def _paths(self, table: str) -> list[str]:
+        current = dict(self._committed)
+        for t, part, path in self._pending:
+            current[(t, part)] = path
+        return [p for (t, _), p in sorted(current.items(), key=lambda kv: str(kv[0])) if t == table]
+
+    def read(self, table: str) -> DataFrame | None:
+        """The current rows of ``table``, or None if it was never written."""
+        paths = self._paths(table)
+        if not paths:
+            return None
+        base = f"{self.root}/{table}"
+        return self.spark.read.option("basePath", base).parquet(*paths).drop("run")
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the whole new version of ``table``; returns the stored copy (lineage cut)."""
+        path = f"{self.root}/{table}/run={self.run_id}"
+        df.write.mode("errorifexists").parquet(path)
+        self._pending = [e for e in self._pending if e[0] != table] + [(table, None, path)]
+        return self.read(table)
+
+    def write_partitions(self, table: str, changed: DataFrame, partition_by: str) -> DataFrame:
+        """Replace only the partitions present in ``changed``; other partitions keep their folders."""
+        path = f"{self.root}/{table}/run={self.run_id}"
+        changed.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        try:
+            stored = self.spark.read.parquet(path)
+        except AnalysisException:
+            # Nothing changed: the run wrote no partition, the table stays as it was.
+            return self.read(table)
+        values = [r[0] for r in stored.select(partition_by).distinct().collect()]
+        for v in values:
+            part = str(v)
+            self._pending = [e for e in self._pending if (e[0], e[1]) != (table, part)]
+            self._pending.append((table, part, f"{path}/{partition_by}={part}"))
+        return self.read(table)
+
+    def commit(self, as_of) -> None:
+        """Record every folder written in this run as current, in one append."""
+        seq = self._head[1] + 1
+        rows = [(self.run_id, seq, micros(as_of), t, part, p) for t, part, p in self._pending]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._pending = []
+        self._load()
