@@ -49,7 +49,8 @@ def distinct_in_force_per_day(
     per_day = events.unionByName(marks).groupBy(group, day).agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy(group).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     running = per_day.select(group, day, F.sum("_d").over(w).cast("bigint").alias(out))
-    return days.join(running, [group, day], "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
+    counted = days.join(running, [group, day], "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
+    return counted.select(*days.columns, out)
 
 
 def pairs_in_force(
@@ -76,4 +77,5 @@ def pairs_in_force(
     )
     payload = [c for c in intervals.columns if c not in (group, start, end)]
     expanded = clipped.select(group, *payload, F.explode(F.sequence("_a", "_b")).alias(day))
-    return days.join(expanded, [group, day], "left")
+    joined = days.join(expanded, [group, day], "left")
+    return joined.select(*days.columns, *[c for c in joined.columns if c not in days.columns])

@@ -72,14 +72,28 @@ def first_per_station_hour(usable: DataFrame, per_pull: bool) -> DataFrame:
     return first_per_key(usable, ["station_id", "hour_start"], ["observed_at", "pulled_at", "page_no", "pos"])
 
 
+def exact_decimal(c: Column) -> Column:
+    """A double as the decimal of its shortest text, so sums and means are exact and order-free."""
+    return c.cast("decimal(38,18)")
+
+
 def daily_measures() -> list[Column]:
-    """Daily aggregates of thinned hourly rows, rounded half-even to two decimals."""
+    """Daily aggregates of thinned hourly rows, rounded half-even to two decimals.
+
+    Means and sums are taken in exact decimal arithmetic, then turned into the
+    nearest double and rounded from its binary value. Partial aggregates may
+    combine in any order across tasks; the result does not depend on it.
+    """
+    def mean(c: str) -> Column:
+        return F.avg(exact_decimal(F.col(c))).cast("double")
+
+    precipitation = F.coalesce(F.sum(exact_decimal(F.col("precipitation_mm"))).cast("double"), F.lit(0.0))
     return [
-        round_half_even(F.avg("temperature_f"), 2).alias("avg_temperature_f"),
+        round_half_even(mean("temperature_f"), 2).alias("avg_temperature_f"),
         round_half_even(F.max("temperature_f"), 2).alias("max_temperature_f"),
-        round_half_even(F.coalesce(F.sum("precipitation_mm"), F.lit(0.0)), 2).alias("total_precipitation_mm"),
-        round_half_even(F.avg("wind_speed_mph"), 2).alias("avg_wind_speed_mph"),
-        round_half_even(F.avg("humidity_percent"), 2).alias("avg_humidity_percent"),
+        round_half_even(precipitation, 2).alias("total_precipitation_mm"),
+        round_half_even(mean("wind_speed_mph"), 2).alias("avg_wind_speed_mph"),
+        round_half_even(mean("humidity_percent"), 2).alias("avg_humidity_percent"),
         round_half_even(F.min("visibility_miles"), 2).alias("min_visibility_miles"),
     ]
 
