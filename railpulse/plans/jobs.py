@@ -55,10 +55,14 @@ class Feeds:
     def alert_stage_pull(self, as_of) -> int | None:
         return L.pull_at_or_before(self.ok_pulls(S.FEED_ALERTS), instant(as_of))
 
+    def rows_of_pull(self, table: str, pull_id) -> DataFrame:
+        """Landed rows of one pull; the equality reaches the Parquet scan as a pushed filter."""
+        return self.table(table).filter(F.col("pull_id") == F.lit(pull_id))
+
     def alert_stage(self, as_of) -> DataFrame:
         pull_id = self.alert_stage_pull(as_of)
         pulls = self.ok_pulls(S.FEED_ALERTS).filter(F.col("pull_id") == F.lit(pull_id))
-        flat = alert_feed.flatten_alerts(self.table("alert_snapshots"), pulls)
+        flat = alert_feed.flatten_alerts(self.rows_of_pull("alert_snapshots", pull_id), pulls)
         return alert_feed.stage_rows(flat)
 
     def alert_bronze(self, as_of) -> DataFrame:
@@ -117,7 +121,8 @@ def stage_routes(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame
     f = Feeds(spark, landing_dir)
     as_of = f.resolve(as_of, S.FEED_ROUTES)
     pull_id = L.pull_at_or_before(f.ok_pulls(S.FEED_ROUTES), instant(as_of))
-    return route_feed.stage_rows(f.route_by_pull().filter(F.col("pull_id") == F.lit(pull_id)))
+    pulls = f.ok_pulls(S.FEED_ROUTES).filter(F.col("pull_id") == F.lit(pull_id))
+    return route_feed.stage_rows(route_feed.routes_by_pull(f.rows_of_pull("route_records", pull_id), pulls))
 
 
 def stage_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
@@ -128,7 +133,7 @@ def stage_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFr
     candidates = f.ok_pulls(S.FEED_GATE_ENTRIES, as_of).join(landed, "pull_id", "left_semi")
     pull_id = L.pull_at_or_before(candidates, instant(as_of))
     pulls = f.ok_pulls(S.FEED_GATE_ENTRIES).filter(F.col("pull_id") == F.lit(pull_id))
-    by_pull = ridership_feed.daily_ridership_by_pull(f.table("gate_entries"), pulls)
+    by_pull = ridership_feed.daily_ridership_by_pull(f.rows_of_pull("gate_entries", pull_id), pulls)
     return ridership_feed.stage_rows(by_pull)
 
 
@@ -142,7 +147,7 @@ def stage_weather(spark: SparkSession, landing_dir: str, as_of=None) -> DataFram
     )
     pull_id = L.pull_at_or_before(usable.select("pull_id", "pulled_at").distinct(), instant(as_of))
     chosen = f.ok_pulls(S.FEED_OBSERVATIONS).filter(F.col("pull_id") == F.lit(pull_id))
-    by_pull = weather_feed.daily_weather_by_pull(f.table("weather_observations"), chosen)
+    by_pull = weather_feed.daily_weather_by_pull(f.rows_of_pull("weather_observations", pull_id), chosen)
     return weather_feed.stage_rows(by_pull)
 
 

@@ -94,7 +94,8 @@ class LayerStore:
             stored = self.spark.read.parquet(path)
         except AnalysisException:
             # Nothing changed: the run wrote no partition, the table stays as it was.
-            return self.read(table)
+            existing = self.read(table)
+            return existing if existing is not None else changed.filter("false")
         values = [r[0] for r in stored.select(partition_by).distinct().collect()]
         for v in values:
             part = str(v)
