@@ -33,6 +33,11 @@ class Feeds:
         self.spark = prepare(spark)
         self.landing = L.Landing(spark, landing_dir)
 
+    @property
+    def small(self) -> bool:
+        """The pull log fits the broadcast limit, so pull subsets join by broadcast."""
+        return self.landing.pull_log_is_small
+
     def table(self, name: str) -> DataFrame:
         return self.landing.table(name)
 
@@ -50,7 +55,7 @@ class Feeds:
 
     # -------------------------------------------------------- alerts
     def alert_flat(self, as_of=None) -> DataFrame:
-        return alert_feed.flatten_alerts(self.table("alert_snapshots"), self.ok_pulls(S.FEED_ALERTS, as_of))
+        return alert_feed.flatten_alerts(self.table("alert_snapshots"), self.ok_pulls(S.FEED_ALERTS, as_of), small_pulls=self.small)
 
     def alert_stage_pull(self, as_of) -> int | None:
         return L.pull_at_or_before(self.ok_pulls(S.FEED_ALERTS), instant(as_of))
@@ -62,7 +67,7 @@ class Feeds:
     def alert_stage(self, as_of) -> DataFrame:
         pull_id = self.alert_stage_pull(as_of)
         pulls = self.ok_pulls(S.FEED_ALERTS).filter(F.col("pull_id") == F.lit(pull_id))
-        flat = alert_feed.flatten_alerts(self.rows_of_pull("alert_snapshots", pull_id), pulls)
+        flat = alert_feed.flatten_alerts(self.rows_of_pull("alert_snapshots", pull_id), pulls, small_pulls=self.small)
         return alert_feed.stage_rows(flat)
 
     def alert_bronze(self, as_of) -> DataFrame:
@@ -73,21 +78,25 @@ class Feeds:
 
     # -------------------------------------------------------- routes
     def route_by_pull(self, as_of=None) -> DataFrame:
-        return route_feed.routes_by_pull(self.table("route_records"), self.ok_pulls(S.FEED_ROUTES, as_of))
+        return route_feed.routes_by_pull(self.table("route_records"), self.ok_pulls(S.FEED_ROUTES, as_of), small_pulls=self.small)
 
     def route_silver(self, as_of) -> DataFrame:
         return layers.silver_routes(layers.bronze_routes(self.route_by_pull(as_of)))
 
     # -------------------------------------------------------- ridership
     def ridership_by_pull(self, as_of=None) -> DataFrame:
-        return ridership_feed.daily_ridership_by_pull(self.table("gate_entries"), self.ok_pulls(S.FEED_GATE_ENTRIES, as_of))
+        return ridership_feed.daily_ridership_by_pull(
+            self.table("gate_entries"), self.ok_pulls(S.FEED_GATE_ENTRIES, as_of), small_pulls=self.small
+        )
 
     def ridership_silver(self, as_of) -> DataFrame:
         return layers.silver_ridership(layers.bronze_ridership(self.ridership_by_pull(as_of)))
 
     # -------------------------------------------------------- weather
     def weather_by_pull(self, as_of=None) -> DataFrame:
-        return weather_feed.daily_weather_by_pull(self.table("weather_observations"), self.ok_pulls(S.FEED_OBSERVATIONS, as_of))
+        return weather_feed.daily_weather_by_pull(
+            self.table("weather_observations"), self.ok_pulls(S.FEED_OBSERVATIONS, as_of), small_pulls=self.small
+        )
 
     def weather_silver(self, as_of) -> DataFrame:
         return layers.silver_weather(layers.bronze_weather(self.weather_by_pull(as_of)))
@@ -122,7 +131,7 @@ def stage_routes(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame
     as_of = f.resolve(as_of, S.FEED_ROUTES)
     pull_id = L.pull_at_or_before(f.ok_pulls(S.FEED_ROUTES), instant(as_of))
     pulls = f.ok_pulls(S.FEED_ROUTES).filter(F.col("pull_id") == F.lit(pull_id))
-    return route_feed.stage_rows(route_feed.routes_by_pull(f.rows_of_pull("route_records", pull_id), pulls))
+    return route_feed.stage_rows(route_feed.routes_by_pull(f.rows_of_pull("route_records", pull_id), pulls, small_pulls=f.small))
 
 
 def stage_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
@@ -133,7 +142,7 @@ def stage_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFr
     candidates = f.ok_pulls(S.FEED_GATE_ENTRIES, as_of).join(landed, "pull_id", "left_semi")
     pull_id = L.pull_at_or_before(candidates, instant(as_of))
     pulls = f.ok_pulls(S.FEED_GATE_ENTRIES).filter(F.col("pull_id") == F.lit(pull_id))
-    by_pull = ridership_feed.daily_ridership_by_pull(f.rows_of_pull("gate_entries", pull_id), pulls)
+    by_pull = ridership_feed.daily_ridership_by_pull(f.rows_of_pull("gate_entries", pull_id), pulls, small_pulls=f.small)
     return ridership_feed.stage_rows(by_pull)
 
 
@@ -142,12 +151,12 @@ def stage_weather(spark: SparkSession, landing_dir: str, as_of=None) -> DataFram
     f = Feeds(spark, landing_dir)
     as_of = f.resolve(as_of, S.FEED_OBSERVATIONS)
     pulls = f.ok_pulls(S.FEED_OBSERVATIONS, as_of)
-    usable = weather_feed.usable_observations(f.table("weather_observations"), pulls).filter(
+    usable = weather_feed.usable_observations(f.table("weather_observations"), pulls, f.small).filter(
         F.to_date("observed_at") == weather_feed.requested_day(F.col("pulled_at"))
     )
     pull_id = L.pull_at_or_before(usable.select("pull_id", "pulled_at").distinct(), instant(as_of))
     chosen = f.ok_pulls(S.FEED_OBSERVATIONS).filter(F.col("pull_id") == F.lit(pull_id))
-    by_pull = weather_feed.daily_weather_by_pull(f.rows_of_pull("weather_observations", pull_id), chosen)
+    by_pull = weather_feed.daily_weather_by_pull(f.rows_of_pull("weather_observations", pull_id), chosen, f.small)
     return weather_feed.stage_rows(by_pull)
 
 
@@ -172,7 +181,7 @@ def parse_feed_timestamps(spark: SparkSession, landing_dir: str) -> DataFrame:
 def first_observation_per_hour(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Weather observations of successful pulls thinned to each station-hour's first report."""
     f = Feeds(spark, landing_dir)
-    return weather_feed.first_observation_per_hour(f.table("weather_observations"), f.ok_pulls(S.FEED_OBSERVATIONS))
+    return weather_feed.first_observation_per_hour(f.table("weather_observations"), f.ok_pulls(S.FEED_OBSERVATIONS), f.small)
 
 
 def daily_ridership_by_pull(spark: SparkSession, landing_dir: str) -> DataFrame:

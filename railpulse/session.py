@@ -12,6 +12,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split size is min(maxPartitionBytes, max(openCost, input / cores)): a small
+    # open cost lets small, parse-heavy inputs use every core, while large inputs
+    # stay capped by maxPartitionBytes.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 

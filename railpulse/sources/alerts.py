@@ -51,6 +51,7 @@ def flatten_alerts(
     pulls: DataFrame,
     routes: Sequence[str] = RAPID_TRANSIT_ROUTES,
     excluded_effects: Sequence[str] = EXCLUDED_EFFECTS,
+    small_pulls: bool = False,
 ) -> DataFrame:
     """One typed row per (pull, alert, qualifying route) for the given (successful) pulls.
 
@@ -59,7 +60,7 @@ def flatten_alerts(
     come from the first active period only.
     """
     effect = F.col("attributes.effect")
-    entries = only_pulls(snapshots, pulls).filter(effect.isNull() | ~effect.isin(*excluded_effects))
+    entries = only_pulls(snapshots, pulls, small_pulls).filter(effect.isNull() | ~effect.isin(*excluded_effects))
     exploded = entries.select(
         "pull_id", "pulled_at", "page_no", "pos", "id", "attributes",
         F.posexplode("attributes.informed_entity").alias("entity_pos", "entity"),

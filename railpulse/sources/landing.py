@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.operators.sizing import bounded_broadcast
+from railpulse.settings import BROADCAST_ROW_LIMIT
 
 FEED_TABLES = ("alert_snapshots", "route_records", "gate_entries", "weather_observations")
 
@@ -24,6 +25,7 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._small_log: bool | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}.parquet")
@@ -32,6 +34,13 @@ class Landing:
     def pulls(self) -> DataFrame:
         return self.table("feed_pulls")
 
+    @property
+    def pull_log_is_small(self) -> bool:
+        """Whether the whole pull log fits the broadcast limit (checked once; one row per pull attempt)."""
+        if self._small_log is None:
+            self._small_log = self.pulls.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        return self._small_log
+
 
 def is_successful() -> "F.Column":
     return (F.col("http_status") == 200) & F.col("error").isNull()
@@ -53,9 +62,14 @@ def rejected_pulls(pulls: DataFrame) -> DataFrame:
     )
 
 
-def only_pulls(rows: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Rows whose ``pull_id`` is among ``pulls`` (a semi-join against the small pull log)."""
-    return rows.join(bounded_broadcast(pulls.select("pull_id")), "pull_id", "left_semi")
+def only_pulls(rows: DataFrame, pulls: DataFrame, small_pulls: bool = False) -> DataFrame:
+    """Rows whose ``pull_id`` is among ``pulls`` (a semi-join against the pull log).
+
+    ``small_pulls`` says the caller already checked the whole pull log against
+    the broadcast limit, so any subset of it may be broadcast without a count.
+    """
+    ids = pulls.select("pull_id")
+    return rows.join(F.broadcast(ids) if small_pulls else bounded_broadcast(ids), "pull_id", "left_semi")
 
 
 def latest_pulled_at(pulls: DataFrame) -> dt.datetime | None:
@@ -85,7 +99,7 @@ def rejected_feed_pulls(landing: Landing) -> DataFrame:
     for name in FEED_TABLES:
         ids = landing.table(name).select("pull_id")
         landed = ids if landed is None else landed.unionByName(ids)
-    counts = only_pulls(landed, rejected).groupBy("pull_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    counts = only_pulls(landed, rejected, landing.pull_log_is_small).groupBy("pull_id").agg(F.count(F.lit(1)).alias("landed_rows"))
     return (
         rejected.join(counts, "pull_id", "left")
         .select(

@@ -45,20 +45,28 @@ def service_date_from_variant(v) -> "F.Column":
     return F.when(kind == "number", from_number).when(kind == "string", from_text)
 
 
+# Only the keys the pipeline reads. Each is a variant, so a value of an
+# unexpected JSON type can never null the rest of the record, and the JSON type
+# of service_date (number or text) survives parsing.
+FEATURE_FIELDS = "ObjectId variant, service_date variant, route_or_line variant, gated_entries variant"
+
+
 def parse_gate_entries(entries: DataFrame) -> DataFrame:
     """Typed gate-entry features: pull, position, object id, service date, line and entries."""
-    parsed = entries.select("pull_id", "pulled_at", "page_no", "pos", F.try_parse_json("attributes").alias("v"))
-    sd = F.try_variant_get(F.col("v"), "$.service_date", "variant")
+    parsed = entries.select("pull_id", "pulled_at", "page_no", "pos", F.from_json("attributes", FEATURE_FIELDS).alias("f"))
+    sd = F.col("f.service_date")
     return parsed.select(
         "pull_id",
         "pulled_at",
         "page_no",
         "pos",
-        F.try_variant_get(F.col("v"), "$.ObjectId", "bigint").alias("object_id"),
+        F.try_variant_get(F.col("f.ObjectId"), "$", "bigint").alias("object_id"),
         service_date_from_variant(sd).alias("service_date"),
         variant_kind(sd).alias("raw_kind"),
-        F.try_variant_get(F.col("v"), "$.route_or_line", "string").alias("route_or_line"),
-        variant_number_or_decimal_text(F.try_variant_get(F.col("v"), "$.gated_entries", "variant")).alias("gated_entries"),
+        F.when(variant_kind(F.col("f.route_or_line")) == "string", F.try_variant_get(F.col("f.route_or_line"), "$", "string")).alias(
+            "route_or_line"
+        ),
+        variant_number_or_decimal_text(F.col("f.gated_entries")).alias("gated_entries"),
     )
 
 
@@ -67,13 +75,15 @@ def normalize_service_dates(entries: DataFrame) -> DataFrame:
     return parse_gate_entries(entries).select("pull_id", "page_no", "pos", "object_id", "service_date", "raw_kind")
 
 
-def daily_ridership_by_pull(entries: DataFrame, pulls: DataFrame, lines: Sequence[str] = RIDERSHIP_LINES) -> DataFrame:
+def daily_ridership_by_pull(
+    entries: DataFrame, pulls: DataFrame, lines: Sequence[str] = RIDERSHIP_LINES, small_pulls: bool = False
+) -> DataFrame:
     """Daily gated-entry totals each given pull would stage, keyed by pull, date and line.
 
     Missing entry values are skipped; a group with none sums to 0.0. The sum is
     combined map-side, so a busy station or day never lands in one task whole.
     """
-    typed = parse_gate_entries(only_pulls(entries, pulls))
+    typed = parse_gate_entries(only_pulls(entries, pulls, small_pulls))
     kept = typed.filter(F.col("route_or_line").isin(*lines) & F.col("service_date").isNotNull())
     daily = kept.groupBy("pull_id", "service_date", "route_or_line").agg(
         F.coalesce(F.sum("gated_entries"), F.lit(0.0)).alias("total_gated_entries"),

@@ -28,9 +28,11 @@ STAGE_ROUTES_SCHEMA = T.StructType(
 STAGE_ROUTE_COLUMNS = tuple(f.name for f in STAGE_ROUTES_SCHEMA.fields)
 
 
-def routes_by_pull(records: DataFrame, pulls: DataFrame, routes: Sequence[str] = RAPID_TRANSIT_ROUTES) -> DataFrame:
+def routes_by_pull(
+    records: DataFrame, pulls: DataFrame, routes: Sequence[str] = RAPID_TRANSIT_ROUTES, small_pulls: bool = False
+) -> DataFrame:
     """Stage route rows of every given pull, plus ``pull_id``: first record per id in feed order."""
-    kept = only_pulls(records, pulls).filter(F.col("id").isin(*routes))
+    kept = only_pulls(records, pulls, small_pulls).filter(F.col("id").isin(*routes))
     slim = kept.select(
         "pull_id", F.col("id").alias("route_id"), "page_no", "pos", "pulled_at",
         F.col("attributes.long_name").alias("long_name"),

@@ -37,13 +37,13 @@ WEATHER_KEYS = ("observation_date", "station_id")
 DAILY_MEASURES = STAGE_WEATHER_COLUMNS[2:8]
 
 
-def usable_observations(observations: DataFrame, pulls: DataFrame) -> DataFrame:
+def usable_observations(observations: DataFrame, pulls: DataFrame, small_pulls: bool = False) -> DataFrame:
     """Observations of the given pulls whose timestamp carries ``Z`` or an offset, in US units.
 
     Columns: pull_id, pulled_at, station_id, page_no, pos, observed_at, hour_start and the five measures.
     """
     p = F.col("properties")
-    rows = only_pulls(observations, pulls).select(
+    rows = only_pulls(observations, pulls, small_pulls).select(
         "pull_id", "pulled_at", "station_id", "page_no", "pos",
         parse_iso_instant(p["timestamp"], require_offset=True).alias("observed_at"),
         celsius_to_fahrenheit(p["temperature"]["value"]).alias("temperature_f"),
@@ -98,9 +98,9 @@ def daily_measures() -> list[Column]:
     ]
 
 
-def daily_weather_by_pull(observations: DataFrame, pulls: DataFrame) -> DataFrame:
+def daily_weather_by_pull(observations: DataFrame, pulls: DataFrame, small_pulls: bool = False) -> DataFrame:
     """Daily weather rows each given pull would stage: its requested day, every station with a usable report."""
-    usable = usable_observations(observations, pulls).filter(
+    usable = usable_observations(observations, pulls, small_pulls).filter(
         utc_date("observed_at") == requested_day(F.col("pulled_at"))
     )
     hourly = first_per_station_hour(usable, per_pull=True)
@@ -117,9 +117,9 @@ def daily_weather_by_pull(observations: DataFrame, pulls: DataFrame) -> DataFram
     )
 
 
-def first_observation_per_hour(observations: DataFrame, pulls: DataFrame) -> DataFrame:
+def first_observation_per_hour(observations: DataFrame, pulls: DataFrame, small_pulls: bool = False) -> DataFrame:
     """All usable observations thinned to the first report of each station-hour, unrounded."""
-    hourly = first_per_station_hour(usable_observations(observations, pulls), per_pull=False)
+    hourly = first_per_station_hour(usable_observations(observations, pulls, small_pulls), per_pull=False)
     return hourly.select(
         "station_id", "hour_start", "observed_at", "temperature_f", "wind_speed_mph",
         "precipitation_mm", "humidity_percent", "visibility_miles",
