@@ -42,8 +42,13 @@ def distinct_in_force_per_day(
     group, so its size is bounded by the calendar, not by the data.
     """
     merged = merge_overlaps(intervals, [group, item], start, end)
-    events = merged.select(group, F.col(start).alias(day), F.lit(1).alias("_d")).unionByName(
-        merged.select(group, F.date_add(end, 1).alias(day), F.lit(-1).alias("_d"))
+    # Both boundary events come from one pass over the merged intervals.
+    boundaries = F.array(
+        F.struct(F.col(start).alias("d"), F.lit(1).alias("v")),
+        F.struct(F.date_add(end, 1).alias("d"), F.lit(-1).alias("v")),
+    )
+    events = merged.select(group, F.explode(boundaries).alias("_e")).select(
+        group, F.col("_e.d").alias(day), F.col("_e.v").alias("_d")
     )
     marks = days.select(group, day).distinct().select(group, day, F.lit(0).alias("_d"))
     per_day = events.unionByName(marks).groupBy(group, day).agg(F.sum("_d").alias("_d"))

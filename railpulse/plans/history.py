@@ -154,13 +154,23 @@ def kpi_history(
     u_lo = F.col("idx") + 1
     u_hi = F.least(F.col("next_start") - 1, F.col("before_start"))
     ranges = gaps.select("route", a_lo.alias("a_lo"), a_hi.alias("a_hi"), u_lo.alias("u_lo"), u_hi.alias("u_hi"))
-    active_ranges = ranges.filter(F.col("a_lo") <= F.col("a_hi"))
-    upcoming_ranges = ranges.filter(F.col("u_lo") <= F.col("u_hi"))
+
+    def event(at, da, du, keep):
+        return F.when(keep, F.struct(at.alias("idx"), F.lit(da).alias("da"), F.lit(du).alias("du")))
+
+    has_active = F.col("a_lo") <= F.col("a_hi")
+    has_upcoming = F.col("u_lo") <= F.col("u_hi")
+    # All four range boundaries come from one pass; absent ranges give NULL events, dropped below.
+    boundaries = F.array(
+        event(F.col("a_lo"), 1, 0, has_active),
+        event(F.col("a_hi") + 1, -1, 0, has_active),
+        event(F.col("u_lo"), 0, 1, has_upcoming),
+        event(F.col("u_hi") + 1, 0, -1, has_upcoming),
+    )
     events = (
-        active_ranges.select("route", F.col("a_lo").alias("idx"), F.lit(1).alias("da"), F.lit(0).alias("du"))
-        .unionByName(active_ranges.select("route", (F.col("a_hi") + 1).alias("idx"), F.lit(-1).alias("da"), F.lit(0).alias("du")))
-        .unionByName(upcoming_ranges.select("route", F.col("u_lo").alias("idx"), F.lit(0).alias("da"), F.lit(1).alias("du")))
-        .unionByName(upcoming_ranges.select("route", (F.col("u_hi") + 1).alias("idx"), F.lit(0).alias("da"), F.lit(-1).alias("du")))
+        ranges.select("route", F.explode(boundaries).alias("_e"))
+        .filter(F.col("_e").isNotNull())
+        .select("route", "_e.idx", "_e.da", "_e.du")
     )
     per_step = events.groupBy("route", "idx").agg(F.sum("da").alias("da"), F.sum("du").alias("du"))
     w = Window.partitionBy("route").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
