@@ -84,8 +84,12 @@ class DailyWeatherState:
             )
             emitted = store.read("daily_weather")
             fresh = daily if emitted is None else daily.join(emitted, ["observation_date", "station_id"], "left_anti")
-            out = fresh.select(*DAILY_COLUMNS)
-            store.write("daily_weather", out if emitted is None else emitted.unionByName(out))
+            fresh = fresh.select(*DAILY_COLUMNS).withColumn("month", F.trunc("observation_date", "month"))
+            # Closed days never change: only the months gaining days are rewritten.
+            if emitted is not None:
+                touched = fresh.select("month").distinct()
+                fresh = emitted.join(touched, "month", "left_semi").unionByName(fresh)
+            store.write_partitions("daily_weather", fresh, "month")
             store.write("hourly_state", hourly.filter(~closed))
             store.write(
                 "watermark", self.spark.createDataFrame([(new_max,)], "max_event_us long")
@@ -116,10 +120,8 @@ def stream_daily_weather(
     )
     query.awaitTermination()
     daily = LayerStore(spark, store_root).read("daily_weather")
-    if daily is None:
-        schema = ", ".join(
-            ["observation_date date", "station_id string"] + [f"{c} double" for c in weather_feed.DAILY_MEASURES]
-        )
-        return spark.createDataFrame([], schema)
-    return daily
+    if daily is not None:
+        return daily.select(*DAILY_COLUMNS)
+    schema = ", ".join(["observation_date date", "station_id string"] + [f"{c} double" for c in weather_feed.DAILY_MEASURES])
+    return spark.createDataFrame([], schema)
 
