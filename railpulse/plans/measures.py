@@ -214,3 +214,17 @@ def weather_trend_points(trailing: DataFrame, x: str) -> DataFrame:
         "service_date", "route_name", x, "ridership"
     )
     return with_fitted(used, weather_trend(trailing, x), x)
+
+
+def alert_reliability_by_line(trailing: DataFrame) -> DataFrame:
+    """Per month and line: service days, days with an alert in force, their share and mean alerts per day."""
+    month = F.trunc("service_date", "month").alias("month")
+    agg = trailing.groupBy(month, "route_name").agg(
+        F.count(F.lit(1)).alias("service_days"),
+        F.count_if(F.col("line_alert_count") > 0).cast("bigint").alias("disrupted_days"),
+        F.avg("line_alert_count").alias("mean_alerts"),
+    )
+    return agg.select(
+        "month", "route_name", "service_days", "disrupted_days",
+        (F.col("disrupted_days") / F.col("service_days")).alias("disrupted_share"), "mean_alerts",
+    )

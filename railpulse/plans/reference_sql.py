@@ -435,6 +435,12 @@ RIDERSHIP_BY_WEEKDAY_SQL = _q(
     f"SELECT dayname(service_date) AS day_of_week, CAST(isodow(service_date) AS INTEGER) AS weekday_number, route_name, "
     f"avg(ridership) AS avg_ridership FROM ({_TRAILING_FACTS}) GROUP BY 1, 2, 3"
 )
+ALERT_RELIABILITY_BY_LINE_SQL = _q(
+    f"SELECT CAST(date_trunc('month', service_date) AS DATE) AS month, route_name, count(*) AS service_days, "
+    f"count(*) FILTER (WHERE line_alert_count > 0) AS disrupted_days, "
+    f"count(*) FILTER (WHERE line_alert_count > 0) / count(*) AS disrupted_share, avg(line_alert_count) AS mean_alerts "
+    f"FROM ({_TRAILING_FACTS}) GROUP BY 1, 2"
+)
 TEMPERATURE_TREND_SQL = _trend("avg_temperature_f")
 PRECIPITATION_TREND_SQL = _trend("total_precipitation_mm")
 REJECTED_FEED_PULLS_SQL = """

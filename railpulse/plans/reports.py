@@ -192,3 +192,8 @@ def temperature_trend_points(spark: SparkSession, landing_dir: str, as_of=None,
 def precipitation_trend_points(spark: SparkSession, landing_dir: str, as_of=None, lines: Sequence[str] = ALL_LINES) -> DataFrame:
     """Line-days behind the precipitation trend, with fitted ridership."""
     return M.weather_trend_points(_trailing_facts(spark, landing_dir, as_of, lines), "total_precipitation_mm")
+
+
+def alert_reliability_by_line(spark: SparkSession, landing_dir: str, as_of=None, lines: Sequence[str] = ALL_LINES) -> DataFrame:
+    """Per month and line over the trailing year: service days, disrupted days, their share and mean alerts."""
+    return M.alert_reliability_by_line(_trailing_facts(spark, landing_dir, as_of, lines))
