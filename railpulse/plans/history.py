@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from railpulse.functions.timestamps import local_date, local_midnight
 from railpulse.operators.runs import any_changed, presence_runs, with_previous
-from railpulse.operators.sizing import bounded_broadcast
 from railpulse.operators.timeline import number_snapshots, rank_at_or_before, snapshot_buckets
 from railpulse.plans.clock import from_micros
-from railpulse.settings import GRACE_MINUTES, LOCAL_ZONE, RIDERSHIP_LINES, SENTINEL_LOCAL_DATE, routes_for_lines
+from railpulse.settings import BROADCAST_ROW_LIMIT, GRACE_MINUTES, LOCAL_ZONE, RIDERSHIP_LINES, SENTINEL_LOCAL_DATE, routes_for_lines
 from railpulse.sources.alerts import ALERT_KEYS
 
 TRACKED_VALUES = (
@@ -29,9 +28,22 @@ TRACKED_VALUES = (
 )
 
 
-def _presence(flat: DataFrame, indexed: DataFrame) -> DataFrame:
+class _Snapshots:
+    """The numbered successful pulls (one row per pull, bounded by the schedule), size-checked once."""
+
+    def __init__(self, pulls: DataFrame):
+        self.indexed = number_snapshots(pulls)
+        self.small = self.indexed.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+
+    def side(self, *cols: str) -> DataFrame:
+        """Columns of the numbered pulls, marked for broadcast when the check passed."""
+        df = self.indexed.select(*cols) if cols else self.indexed
+        return F.broadcast(df) if self.small else df
+
+
+def _presence(flat: DataFrame, snaps: _Snapshots) -> DataFrame:
     """Flattened alert rows with the number of their snapshot (``idx``)."""
-    return flat.join(bounded_broadcast(indexed.select("pull_id", "idx")), "pull_id")
+    return flat.join(snaps.side("pull_id", "idx"), "pull_id")
 
 
 def alert_presence_episodes(flat: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -41,11 +53,11 @@ def alert_presence_episodes(flat: DataFrame, pulls: DataFrame) -> DataFrame:
     among them, so they neither break nor extend a run.
     """
     keys = list(ALERT_KEYS)
-    indexed = number_snapshots(pulls)
-    pres = _presence(flat, indexed).select(*keys, "idx")
+    snaps = _Snapshots(pulls)
+    pres = _presence(flat, snaps).select(*keys, "idx")
     runs = presence_runs(pres, keys)
-    last = indexed.agg(F.max("idx").alias("_last"))
-    at = bounded_broadcast(indexed.select("idx", "pulled_at"))
+    last = snaps.indexed.agg(F.max("idx").alias("_last"))
+    at = snaps.side("idx", "pulled_at")
     return (
         runs.join(at.withColumnRenamed("idx", "start_idx").withColumnRenamed("pulled_at", "first_seen"), "start_idx")
         .join(at.withColumnRenamed("idx", "end_idx").withColumnRenamed("pulled_at", "last_seen"), "end_idx")
@@ -64,10 +76,10 @@ def alert_presence_episodes(flat: DataFrame, pulls: DataFrame) -> DataFrame:
 def alert_lifecycle_events(flat: DataFrame, pulls: DataFrame) -> DataFrame:
     """Open, update, close and reopen events per (alert, route) across successful snapshots."""
     keys = list(ALERT_KEYS)
-    indexed = number_snapshots(pulls)
-    pres = _presence(flat, indexed).select(*keys, "idx", *TRACKED_VALUES)
+    snaps = _Snapshots(pulls)
+    pres = _presence(flat, snaps).select(*keys, "idx", *TRACKED_VALUES)
     runs = presence_runs(pres.select(*keys, "idx"), keys)
-    last = indexed.agg(F.max("idx").alias("_last"))
+    last = snaps.indexed.agg(F.max("idx").alias("_last"))
     opens = runs.select(
         *keys, F.col("start_idx").alias("idx"),
         F.when(F.col("episode") == 1, F.lit("open")).otherwise(F.lit("reopen")).alias("event"),
@@ -83,7 +95,7 @@ def alert_lifecycle_events(flat: DataFrame, pulls: DataFrame) -> DataFrame:
         .select(*keys, "idx", F.lit("update").alias("event"))
     )
     events = opens.unionByName(closes).unionByName(updates)
-    return events.join(bounded_broadcast(indexed), "idx").select(*keys, "pull_id", "pulled_at", "event")
+    return events.join(snaps.side(), "idx").select(*keys, "pull_id", "pulled_at", "event")
 
 
 def _repaired_start(zone: str):
@@ -116,13 +128,14 @@ def kpi_history(
     """
     keys = list(ALERT_KEYS)
     routes = routes_for_lines(lines)
-    indexed = number_snapshots(pulls)
+    snaps = _Snapshots(pulls)
+    indexed = snaps.indexed
     span = indexed.agg(
         F.unix_micros(F.min("pulled_at")).alias("first"), F.unix_micros(F.max("pulled_at")).alias("last"), F.count("idx").alias("n")
     ).first()
     first_time, last_time, n = from_micros(span["first"]), from_micros(span["last"]), span["n"]
     scoped = flat.filter(F.col("route").isin(*routes)) if routes else flat.filter(F.lit(False))
-    pres = _presence(scoped, indexed).select(
+    pres = _presence(scoped, snaps).select(
         *keys, "idx", F.col("ingestion_timestamp").alias("t"),
         _repaired_start(zone).alias("start_ts"), _explicit_end(zone).alias("end_ts"),
     )
@@ -178,7 +191,8 @@ def kpi_history(
         "route", "idx", F.sum("da").over(w).alias("gap_active_at"), F.sum("du").over(w).alias("gap_upcoming_at")
     )
     # The running sums change only at event steps; carry the last value to every snapshot.
-    grid = bounded_broadcast(indexed.select("idx")).crossJoin(F.broadcast(scoped.select("route").distinct()))
+    # Every (snapshot, route) pair: the routes are a short fixed list of ids.
+    grid = snaps.side("idx").crossJoin(F.broadcast(scoped.select("route").distinct()))
     carried = (
         grid.join(swept, ["route", "idx"], "left")
         .withColumn("gap_active", F.last("gap_active_at", ignorenulls=True).over(w))
