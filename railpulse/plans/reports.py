@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railpulse import settings as S
 from railpulse.plans import measures as M
 from railpulse.plans.jobs import Feeds
-from railpulse.session import checkpoint_root
+from railpulse.session import materialize
 
 ALL_LINES = M.ALL_LINES
 
@@ -35,13 +35,12 @@ def _trailing_facts(spark, landing_dir, as_of, lines) -> DataFrame:
 
     The facts hold one row per line and service day (bounded by the calendar)
     and are read twice, for the latest date and for the rows, so they are
-    checkpointed once to the session's checkpoint folder instead of being
+    written once to the session's checkpoint folder instead of being
     recomputed from the feeds for each read.
     """
     f = Feeds(spark, landing_dir)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
-    checkpoint_root(spark)
-    return M.trailing_ridership(f.facts(as_of).checkpoint(eager=True), lines)
+    return M.trailing_ridership(materialize(spark, f.facts(as_of), "line_day_facts"), lines)
 
 
 # ------------------------------------------------------------------ alert scopes and listings
