@@ -228,3 +228,13 @@ def alert_reliability_by_line(trailing: DataFrame) -> DataFrame:
         "month", "route_name", "service_days", "disrupted_days",
         (F.col("disrupted_days") / F.col("service_days")).alias("disrupted_share"), "mean_alerts",
     )
+
+
+def order_by_date(df: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Sort a final, small result by a date column for display (NULL dates last).
+
+    Use on results only: a sort is a range-partitioned shuffle, so the plans
+    above end without one.
+    """
+    key = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
+    return df.orderBy(key)

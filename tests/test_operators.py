@@ -164,3 +164,9 @@ def test_presence_runs_equal_brute_force(spark, presence):
                 expect.append((k, ep, start, i))
                 start = None
     assert got == sorted(expect)
+
+
+def test_order_by_date(spark):
+    df = spark.createDataFrame([(D(2024, 1, 2),), (None,), (D(2024, 1, 1),)], "d date")
+    assert [r[0] for r in measures.order_by_date(df, "d", descending=True).collect()] == [D(2024, 1, 2), D(2024, 1, 1), None]
+    assert [r[0] for r in measures.order_by_date(df, "d").collect()] == [D(2024, 1, 1), D(2024, 1, 2), None]
