@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railpulse import settings as S
 from railpulse.plans import layers
-from railpulse.plans.clock import instant, max_instant, to_utc
+from railpulse.plans.clock import from_micros, instant, to_utc
 from railpulse.session import prepare
 from railpulse.sources import alerts as alert_feed
 from railpulse.sources import landing as L
@@ -32,6 +32,22 @@ class Feeds:
     def __init__(self, spark: SparkSession, landing_dir: str):
         self.spark = prepare(spark)
         self.landing = L.Landing(spark, landing_dir)
+        self._newest: dict[str, tuple[dt.datetime, int]] | None = None
+
+    def newest_pulls(self) -> dict[str, tuple[dt.datetime, int]]:
+        """Per feed, the newest successful pull's time and id, read once in one aggregate."""
+        if self._newest is None:
+            rows = (
+                self.landing.pulls.filter(L.is_successful())
+                .groupBy("feed")
+                .agg(
+                    F.unix_micros(F.max("pulled_at")).alias("t"),
+                    F.max_by("pull_id", F.struct("pulled_at", "pull_id")).alias("id"),
+                )
+                .collect()
+            )
+            self._newest = {r["feed"]: (from_micros(r["t"]), r["id"]) for r in rows}
+        return self._newest
 
     @property
     def small(self) -> bool:
@@ -48,7 +64,7 @@ class Feeds:
         return pulls
 
     def default_as_of(self, feed: str) -> dt.datetime | None:
-        return max_instant(self.ok_pulls(feed), "pulled_at")
+        return self.newest_pulls().get(feed, (None, None))[0]
 
     def resolve(self, as_of, feed: str = S.FEED_ALERTS) -> dt.datetime | None:
         return to_utc(as_of) if as_of is not None else self.default_as_of(feed)
@@ -58,6 +74,9 @@ class Feeds:
         return alert_feed.flatten_alerts(self.table("alert_snapshots"), self.ok_pulls(S.FEED_ALERTS, as_of), small_pulls=self.small)
 
     def alert_stage_pull(self, as_of) -> int | None:
+        newest_at, newest_id = self.newest_pulls().get(S.FEED_ALERTS, (None, None))
+        if newest_at is not None and to_utc(as_of) >= newest_at:
+            return newest_id
         return L.pull_at_or_before(self.ok_pulls(S.FEED_ALERTS), instant(as_of))
 
     def rows_of_pull(self, table: str, pull_id) -> DataFrame:
