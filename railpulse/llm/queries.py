@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railpulse.llm.byte_bpe import encode_documents
+from railpulse.llm.language_id import identify_languages, learn_profiles
 from railpulse.llm.ngram_join import near_duplicate_groups
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, similarity 0.85."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), width=4, percent=85)
+    return near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    profiles = learn_profiles(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, folder: str, rank_path: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the decoded bytes.
+
+    ``rank_path`` defaults to the multilingual ranks in the folder ``TOKENIZER_DIR`` names.
+    """
+    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = encode_documents(_table(spark, folder, "documents"), path, decode=True)
+    return tokens.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
