@@ -30,7 +30,7 @@ from railpulse.llm.storage import stored
 
 # A shingle counts as frequent from one in this many documents on, so there are at
 # most FREQUENT_SHARE times the mean set size of them, whatever the corpus holds.
-FREQUENT_SHARE = 2000
+FREQUENT_SHARE = 20_000
 MOST_MATCHES = 4
 
 
@@ -112,8 +112,10 @@ def _profiles(
             ordered, cost = _ordered(shingles, frequent, counts)
             required = -(-percent * len(shingles) // 100)
             most = min(MOST_MATCHES, required)
-            # Candidates of m matches: at most the bucket entries met, divided by m.
-            met = np.cumsum(cost)[len(shingles) - required :][:most] if most else cost
+            # Candidates of m matches: at most the bucket entries met, divided by m. Past
+            # `reach`, a common shingle comes too late for sets of equal size to link.
+            reach = len(shingles) * (100 - percent) // (100 + percent)
+            met = np.cumsum(cost)[reach : reach + most]
             m = int(np.argmin(met / np.arange(1, len(met) + 1))) + 1 if len(met) else 0
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.byte_bpe import encode_documents
 from railpulse.llm.language_id import identify_languages, learn_profiles
 from railpulse.llm.ngram_join import near_duplicate_groups
+from railpulse.llm.personal_data import KINDS, find_personal_data
+from railpulse.llm.source_mixing import mix_sources, tempered_weights
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,25 @@ def document_tokens(spark: SparkSession, folder: str, rank_path: str | None = No
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed patterns, their digest, all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["base"])
+    found = find_personal_data(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, repeated so that a source's share follows the square root of its size."""
+    docs = _table(spark, folder, "documents")
+    return mix_sources(docs, tempered_weights(docs, power=0.5))
