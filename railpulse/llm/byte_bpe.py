@@ -27,7 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONGEST_QUERIED = 200
 # Words encoded by one query, and words a worker remembers: both bound its memory.
 WORDS_PER_QUERY = 100_000
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 300_000
+# Texts are taken together up to this many characters; a longer text goes alone.
+CHARACTERS_AT_ONCE = 2_000_000
 
 CONTRACT = """
 WITH RECURSIVE tokens(live, word, pos, next, id) AS (
@@ -176,6 +178,17 @@ def _vocabulary(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``CHARACTERS_AT_ONCE``."""
+    lengths = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
+    at = 0
+    while at < len(lengths):
+        before = lengths[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(lengths, before + CHARACTERS_AT_ONCE, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def encode_documents(docs: DataFrame, rank_path: str, decode: bool = False) -> DataFrame:
     """Token ids of every whole text, and with ``decode`` the bytes they stand for.
 
@@ -189,7 +202,7 @@ def encode_documents(docs: DataFrame, rank_path: str, decode: bool = False) -> D
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _vocabulary(rank_file)
-        for batch in batches:
+        for batch in (portion for whole in batches for portion in _portions(whole)):
             ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
             columns = {
                 "doc_id": batch.column("doc_id"),
