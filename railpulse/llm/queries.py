@@ -11,7 +11,11 @@ from railpulse.llm.byte_bpe import encode_documents
 from railpulse.llm.language_id import identify_languages, learn_profiles
 from railpulse.llm.ngram_join import near_duplicate_groups
 from railpulse.llm.personal_data import KINDS, find_personal_data
+from railpulse.llm.quality_sampling import resample
+from railpulse.llm.repeated_passages import repeated_passages
 from railpulse.llm.source_mixing import mix_sources, tempered_weights
+from railpulse.llm.vector_dedup import near_duplicate_vectors
+from railpulse.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +74,26 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, repeated so that a source's share follows the square root of its size."""
     docs = _table(spark, folder, "documents")
     return mix_sources(docs, tempered_weights(docs, power=0.5))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document shares with others, and whether its place is kept."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best other vectors for every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors whose cosine is at least 0.95."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine tenths of the documents, sampled towards those labelled good and not toxic."""
+    labels = _table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    docs = _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
+    return resample(docs, (F.col("quality") == 1) & (F.col("toxic") == 0), share=0.9)
