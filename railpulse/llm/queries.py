@@ -92,8 +92,12 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
 
 
-def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Nine tenths of the documents, sampled towards those labelled good and not toxic."""
-    labels = _table(spark, folder, "labels").select("doc_id", "quality", "toxic")
-    docs = _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    return resample(docs, (F.col("quality") == 1) & (F.col("toxic") == 0), share=0.9)
+def quality_sample(spark: SparkSession, folder: str, learned: int = 5000) -> DataFrame:
+    """Nine tenths of the documents, sampled towards those labelled good and not toxic.
+
+    The target model learns from at most ``learned`` of these, picked by a hash of their id.
+    """
+    good = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    targets = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned).withColumn("target", F.lit(True))
+    docs = _table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(targets), "doc_id", "left")
+    return resample(docs, F.col("target"), share=0.9)
