@@ -32,6 +32,8 @@ from railpulse.llm.storage import stored
 # most FREQUENT_SHARE times the mean set size of them, whatever the corpus holds.
 FREQUENT_SHARE = 20_000
 MOST_MATCHES = 4
+# Bits of the map that tells tasks which documents have candidates, 8 MB at most.
+MAP_BITS = 1 << 26
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -220,18 +222,23 @@ def _unjoined_pairs(index: DataFrame, joined: DataFrame, percent: int) -> DataFr
 def _verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     pairs = stored(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(place.alias("place")).distinct()
+    marked = np.zeros(MAP_BITS, bool)
+    marked[wanted.toArrow()["place"].to_numpy()] = True
+    bits = np.packbits(marked)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
             sets = [shingle_set(t, width).view(np.int64) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
             )
 
-    sets = stored(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles array<long>")
-    )
+    # The map spares a shuffle of whole texts; the joins below leave out what it lets through.
+    sets = stored(texts.withColumn("place", place).mapInArrow(shingled, "doc_id long, shingles array<long>"))
     common = F.size(F.array_intersect("x", "y"))
     return stored(
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
