@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal number such as 12, -3, +4 or 2.5.
-_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 

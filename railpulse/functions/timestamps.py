@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from railpulse.settings import LOCAL_ZONE
 
 # YYYY-MM-DDTHH:MM, optional :SS and fraction, then Z or a +hh:mm / -hh:mm offset.
-_ISO_WITH_OPTIONAL_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
-_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+_ISO_WITH_OPTIONAL_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _as_col(c) -> Column:

@@ -1,15 +1,15 @@
 """One refresh pass: landed feeds → stage → bronze → silver → gold, stored and resumable.
 
 ``refresh_layers`` stages each source's newest usable pull at or before
-``as_of``, upserts the pulls landed since the store's last refresh into
-bronze, merges silver incrementally and publishes the gold tables as views.
+``as_of``, upserts every pull that no earlier refresh has applied into
+bronze, however late it landed, merges silver incrementally and publishes the gold tables as views.
 From an empty store the bronze backfill is one aggregation over every pull
 (the same result as upserting them one by one in pulled_at order).
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +33,17 @@ GOLD_ALERTS_VIEW = "gold_rail_alerts"
 LINE_DAY_VIEW = "line_day_facts"
 
 
-def _new_pulls(feeds: Feeds, feed: str, since: dt.datetime | None, as_of: dt.datetime) -> DataFrame:
-    pulls = feeds.ok_pulls(feed, as_of)
-    if since is not None:
-        pulls = pulls.filter(F.col("pulled_at") > instant(since))
-    return pulls
+def _newest(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
+    """The updates that are no older than the stored row of their key."""
+    held = current.select(*keys, F.col("ingestion_timestamp").alias("_held"))
+    newer = F.col("_held").isNull() | (F.col("ingestion_timestamp") >= F.col("_held"))
+    return updates.join(held, list(keys), "left").filter(newer).select(updates.columns)
 
 
 def _upsert(store: LayerStore, table: str, updates: DataFrame, keys) -> DataFrame:
     """Apply net updates to a stored table (or start it) and write the new version."""
     current = store.read(table)
-    merged = updates if current is None else upsert_by_key(current, updates, keys)
+    merged = updates if current is None else upsert_by_key(current, _newest(current, updates, keys), keys)
     return store.write(table, merged)
 
 
@@ -62,17 +62,33 @@ class RefreshPass:
         if self.since is not None and self.since > self.as_of:
             raise ValueError(f"store is already refreshed to {self.since}, after {self.as_of}")
         self.station = station
+        self._applied = self.store.read("applied_pulls")
+        feeds = (S.FEED_ALERTS, S.FEED_ROUTES, S.FEED_GATE_ENTRIES, S.FEED_OBSERVATIONS)
+        usable = [self.feeds.ok_pulls(f, self.as_of).select(F.lit(f).alias("feed"), "pull_id", "pulled_at") for f in feeds]
+        self._usable = self.store.write("applied_pulls", reduce(DataFrame.unionByName, usable))
+
+    def _new_pulls(self, feed: str) -> DataFrame:
+        """Usable pulls that no committed refresh has applied."""
+        pulls = self.feeds.ok_pulls(feed, self.as_of)
+        new = self._usable.filter(F.col("feed") == feed)
+        if self._applied is not None:
+            new = new.join(self._applied, ["feed", "pull_id"], "left_anti")
+        return pulls.join(new.select("pull_id"), "pull_id", "left_semi")
+
+    def _has_late_pull(self, feed: str) -> bool:
+        """Whether a new pull is older than the last refresh: its rows lie below silver's high-water mark."""
+        return self.since is not None and not self._new_pulls(feed).filter(F.col("pulled_at") <= instant(self.since)).isEmpty()
 
     # ------------------------------------------------------------ alerts
     def alerts(self) -> DataFrame:
         f, store, as_of = self.feeds, self.store, self.as_of
         snapshots = f.table("alert_snapshots")
         stage = store.write("stage_alerts", f.alert_stage(as_of))
-        new = alert_feed.flatten_alerts(snapshots, _new_pulls(f, S.FEED_ALERTS, self.since, as_of))
+        new = alert_feed.flatten_alerts(snapshots, self._new_pulls(S.FEED_ALERTS))
         updates = layers.bronze_alerts(new)
         bronze = _upsert(store, "bronze_alerts", updates, ALERT_KEYS)
         previous = store.read("silver_alerts")
-        if previous is None:
+        if previous is None or self._has_late_pull(S.FEED_ALERTS):
             silver = layers.silver_alerts(bronze, stage, as_of)
         else:
             redo = incremental.select_reprocess_rows(bronze, previous)
@@ -82,7 +98,7 @@ class RefreshPass:
     # ------------------------------------------------------------ routes
     def routes(self) -> DataFrame:
         f, store, as_of = self.feeds, self.store, self.as_of
-        by_pull = route_feed.routes_by_pull(f.table("route_records"), _new_pulls(f, S.FEED_ROUTES, self.since, as_of))
+        by_pull = route_feed.routes_by_pull(f.table("route_records"), self._new_pulls(S.FEED_ROUTES))
         stage_id = _stage_pull(f.ok_pulls(S.FEED_ROUTES), as_of)
         if stage_id is not None:
             stage_rows = route_feed.routes_by_pull(
@@ -90,13 +106,13 @@ class RefreshPass:
             )
             store.write("stage_routes", route_feed.stage_rows(stage_rows))
         bronze = _upsert(store, "bronze_routes", layers.bronze_routes(by_pull), ["route_id"])
-        return self._merge_silver("silver_routes", layers.silver_routes(bronze), ["route_id"])
+        return self._merge_silver(S.FEED_ROUTES, "silver_routes", layers.silver_routes(bronze), ["route_id"])
 
     # ------------------------------------------------------------ ridership
     def ridership(self) -> DataFrame:
         f, store, as_of = self.feeds, self.store, self.as_of
         by_pull = ridership_feed.daily_ridership_by_pull(
-            f.table("gate_entries"), _new_pulls(f, S.FEED_GATE_ENTRIES, self.since, as_of)
+            f.table("gate_entries"), self._new_pulls(S.FEED_GATE_ENTRIES)
         )
         landed = f.table("gate_entries").select("pull_id").distinct()
         stage_id = _stage_pull(f.ok_pulls(S.FEED_GATE_ENTRIES, as_of).join(landed, "pull_id", "left_semi"), as_of)
@@ -112,27 +128,27 @@ class RefreshPass:
         else:
             touched = updates.select("service_month").distinct()
             in_touched = current.join(touched, "service_month", "left_semi")
-            changed = upsert_by_key(in_touched, updates, RIDERSHIP_KEYS)
+            changed = upsert_by_key(in_touched, _newest(in_touched, updates, RIDERSHIP_KEYS), RIDERSHIP_KEYS)
         bronze = store.write_partitions("bronze_ridership", changed, "service_month").drop("service_month")
-        return self._merge_silver("silver_ridership", layers.silver_ridership(bronze), ["service_date", "route_name"])
+        return self._merge_silver(S.FEED_GATE_ENTRIES, "silver_ridership", layers.silver_ridership(bronze), ["service_date", "route_name"])
 
     # ------------------------------------------------------------ weather
     def weather(self) -> DataFrame:
         f, store, as_of = self.feeds, self.store, self.as_of
         by_pull = weather_feed.daily_weather_by_pull(
-            f.table("weather_observations"), _new_pulls(f, S.FEED_OBSERVATIONS, self.since, as_of)
+            f.table("weather_observations"), self._new_pulls(S.FEED_OBSERVATIONS)
         )
         latest = by_pull.agg(F.max_by("pull_id", F.struct("ingestion_timestamp", "pull_id"))).first()[0]
         if latest is not None:
             store.write("stage_weather", weather_feed.stage_rows(by_pull.filter(F.col("pull_id") == F.lit(latest))))
         bronze = _upsert(store, "bronze_weather", layers.bronze_weather(by_pull), WEATHER_KEYS)
-        return self._merge_silver("silver_weather", layers.silver_weather(bronze), ["observation_date", "station_id"])
+        return self._merge_silver(S.FEED_OBSERVATIONS, "silver_weather", layers.silver_weather(bronze), ["observation_date", "station_id"])
 
     # ------------------------------------------------------------ helpers
-    def _merge_silver(self, table: str, conformed: DataFrame, keys) -> DataFrame:
-        """Merge the conformed rows ingested at or after the stored table's latest ingestion."""
+    def _merge_silver(self, feed: str, table: str, conformed: DataFrame, keys) -> DataFrame:
+        """Merge the conformed rows ingested at or after the stored table's latest ingestion, or all after a late pull."""
         previous = self.store.read(table)
-        if previous is None:
+        if previous is None or self._has_late_pull(feed):
             return self.store.write(table, conformed)
         fresh = incremental.rows_since_high_water(conformed, previous)
         return self.store.write(table, upsert_by_key(previous, fresh, keys, validate=False))

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import settings as S
+from railpulse.plans import layers
 from railpulse.plans import measures as M
 from railpulse.plans.jobs import Feeds
-from railpulse.session import materialize
 
 ALL_LINES = M.ALL_LINES
 
@@ -31,16 +31,11 @@ def _trailing(spark, landing_dir, as_of, lines) -> DataFrame:
 
 
 def _trailing_facts(spark, landing_dir, as_of, lines) -> DataFrame:
-    """Line-day facts scoped to the trailing year.
-
-    The facts hold one row per line and service day (bounded by the calendar)
-    and are read twice, for the latest date and for the rows, so they are
-    written once to the session's checkpoint folder instead of being
-    recomputed from the feeds for each read.
-    """
+    """Line-day facts of the trailing year, cut to it before alerts and weather are joined."""
     f = Feeds(spark, landing_dir)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
-    return M.trailing_ridership(materialize(spark, f.facts(as_of), "line_day_facts"), lines)
+    ridership = M.trailing_ridership(f.ridership_silver(as_of), lines)
+    return layers.line_day_facts(ridership, f.alert_silver(as_of), f.weather_silver(as_of), as_of, S.HOME_STATION)
 
 
 # ------------------------------------------------------------------ alert scopes and listings

@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="railpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -58,15 +57,3 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
-
-def materialize(spark: SparkSession, df, name: str):
-    """Write ``df`` once as Parquet under the checkpoint folder and return the stored copy.
-
-    Cuts lineage like ``checkpoint()`` but computes the plan a single time; the
-    folder is new for each call, so nothing existing is overwritten.
-    """
-    import uuid
-
-    path = f"{checkpoint_root(spark)}/materialized/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)

@@ -50,3 +50,19 @@ def test_gold_views_are_published(spark, landing, tmp_path):
     jobs.refresh_layers(spark, landing, store_root=str(tmp_path / "store"))
     assert spark.table("gold_rail_alerts").select("alert_id", "route_id").count() == 3
     assert set(spark.table("line_day_facts").columns) >= {"service_date", "route_name", "line_alert_count"}
+
+
+def test_pull_that_lands_late_is_applied(spark, tmp_path):
+    b = LandingBuilder()
+    x = alert("X", ["Red"], "2024-03-01T00:00:00Z")
+    y = alert("Y", ["Blue"], "2024-03-02T00:00:00Z")
+    b.alert_pull(ts("2024-03-12 10:00"), [x])
+    b.alert_pull(ts("2024-03-12 12:00"), [x])
+    store = str(tmp_path / "store")
+    jobs.refresh_layers(spark, b.write(spark, str(tmp_path / "before")), store_root=store)
+    b.alert_pull(ts("2024-03-12 11:00"), [x, y])
+    landing = b.write(spark, str(tmp_path / "after"))
+    jobs.refresh_layers(spark, landing, store_root=store)
+    stored = LayerStore(spark, store).read("silver_alerts")
+    assert {r.alert_id for r in stored.collect()} == {"X", "Y"}
+    assert _same(stored, jobs.silver_alerts(spark, landing))
