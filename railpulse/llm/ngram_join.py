@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,20 +150,19 @@ def _ordered(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) ->
 
 
 def _prefix_index(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per distinct set and prefix shingle that some other set's prefix holds too."""
+    """One row per distinct set and prefix shingle that some other set's prefix holds too.
+
+    Most shingles have one holder: they are counted first, so that only bare hashes
+    are grouped over all rows.
+    """
     distinct_sets = members.where("doc_id = rep and n_shingles > 0").select("doc_id")
     rows = stored(
         profiles.join(distinct_sets, "doc_id", "left_semi").select(
             "doc_id", F.col("n_shingles").alias("size"), "matches", F.posexplode("prefix").alias("pos", "shingle")
         )
     )
-    shared = stored(
-        rows.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min(F.struct("pos", "doc_id", "size", "matches")).alias("central"))
-        .where("holders > 1")
-        .drop("holders")
-    )
-    return stored(rows.join(shared, "shingle"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
+    return stored(rows.join(shared, "shingle", "left_semi"))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -180,9 +180,11 @@ def _central_pairs(index: DataFrame, percent: int) -> DataFrame:
 
     The central document of a bucket is the one with the fewest rarer shingles.
     """
+    centrals = index.groupBy("shingle").agg(F.min(F.struct("pos", "doc_id", "size", "matches")).alias("central"))
     own = F.struct("doc_id", "size", "pos", "matches")
     return (
-        index.select(own.alias("x"), "central")
+        index.join(centrals, "shingle")
+        .select(own.alias("x"), "central")
         .where("x.doc_id <> central.doc_id")
         .where(_may_link("x", "central", percent))
         .groupBy(F.col("x.doc_id").alias("a"), F.col("central.doc_id").alias("b"))
@@ -194,7 +196,7 @@ def _central_pairs(index: DataFrame, percent: int) -> DataFrame:
 
 def _unjoined_pairs(index: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Candidates with enough common prefix shingles whose components still differ."""
-    rows = index.drop("central").join(joined, F.col("doc_id") == F.col("node"), "left")
+    rows = index.join(joined, F.col("doc_id") == F.col("node"), "left")
     rows = stored(rows.withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
     mixed = stored(
         rows.groupBy("shingle")
@@ -220,29 +222,57 @@ def _unjoined_pairs(index: DataFrame, joined: DataFrame, percent: int) -> DataFr
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    pairs = stored(pairs)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(place.alias("place")).distinct()
-    marked = np.zeros(MAP_BITS, bool)
-    marked[wanted.toArrow()["place"].to_numpy()] = True
-    bits = np.packbits(marked)
+    """The pairs whose whole shingle sets are similar enough.
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Compressed texts travel to the pairs: they take a fraction of the room of their
+    shingle hashes, which are computed again on arrival.
+    """
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        last, ys = None, None
         for batch in batches:
-            at = batch.column("place").to_numpy()
-            batch = batch.filter(pa.array((bits[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
-            sets = [shingle_set(t, width).view(np.int64) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
-            )
+            keep = []
+            for b, x, y in zip(batch.column("b").to_pylist(), batch.column("x"), batch.column("y")):
+                if b != last:
+                    last, ys = b, shingle_set(unpack(y.as_py()).decode(), width)
+                xs = shingle_set(unpack(x.as_py()).decode(), width)
+                common = len(np.intersect1d(xs, ys, assume_unique=True))
+                keep.append(common * 100 >= (len(xs) + len(ys) - common) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # The map spares a shuffle of whole texts; the joins below leave out what it lets through.
-    sets = stored(texts.withColumn("place", place).mapInArrow(shingled, "doc_id long, shingles array<long>"))
-    common = F.size(F.array_intersect("x", "y"))
+    pairs = stored(pairs)
+    packed = stored(_packed_texts(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
     return stored(
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(common * 100 >= (F.size("x") + F.size("y") - common) * percent)
-        .select("a", "b")
+        pairs.join(packed.select(F.col("doc_id").alias("a"), F.col("packed").alias("x")), "a")
+        .join(packed.select(F.col("doc_id").alias("b"), F.col("packed").alias("y")), "b")
+        .select("a", "b", "x", "y")
+        .mapInArrow(similar, "a long, b long")
+    )
+
+
+def _packed_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Compressed texts of the ``wanted`` documents, and of few others.
+
+    A bit map of hashed ids, which every task gets, spares a shuffle of all texts. It
+    has MAP_BITS bits for any number of documents; a fuller one lets more others pass.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            found = [pack((t or "").encode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "packed"])
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    part, bit = F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit")
+    bits = wanted.select(part, bit).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), F.col("bit") % 8)) % 2 == 1
+    return (
+        texts.select("doc_id", "text", part, bit)
+        .join(F.broadcast(bits), "part")
+        .where(marked)
+        .select("doc_id", "text")
+        .mapInArrow(packed, "doc_id long, packed binary")
     )
