@@ -33,6 +33,13 @@ def parse_iso_instant(c, require_offset: bool = False) -> Column:
     return F.when(s.rlike(pattern), F.try_to_timestamp(with_seconds))
 
 
+def date_prefix(c) -> Column:
+    """The ``YYYY-MM-DD`` date a text starts with, whatever follows; NULL for other text and impossible dates."""
+    s = _as_col(c)
+    dated = s.rlike(r"^\d{4}-\d{2}-\d{2}") & ~s.startswith("0000")
+    return F.when(dated, F.substring(s, 1, 10).try_cast("date"))
+
+
 def local_date(c, zone: str = LOCAL_ZONE) -> Column:
     """Calendar date of an instant in ``zone``."""
     return F.to_date(F.from_utc_timestamp(_as_col(c), zone))

@@ -51,11 +51,21 @@ def service_date_from_variant(v) -> "F.Column":
 FEATURE_FIELDS = "ObjectId variant, service_date variant, route_or_line variant, gated_entries variant"
 
 
-def parse_gate_entries(entries: DataFrame) -> DataFrame:
-    """Typed gate-entry features: pull, position, object id, service date, line and entries."""
-    parsed = entries.select("pull_id", "pulled_at", "page_no", "pos", F.from_json("attributes", FEATURE_FIELDS).alias("f"))
+def parse_gate_entries(entries: DataFrame, texts: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Typed gate-entry features: pull, position, object id, service date, line and entries.
+
+    ``texts`` names further JSON keys to read as text (NULL if missing or no
+    string), ``keep`` landed columns to pass on unchanged.
+    """
+    fields = ", ".join([FEATURE_FIELDS, *[f"{name} variant" for name in texts]])
+    parsed = entries.select("pull_id", "pulled_at", "page_no", "pos", *keep, F.from_json("attributes", fields).alias("f"))
     sd = F.col("f.service_date")
+    further = [
+        F.when(variant_kind(F.col(f"f.{t}")) == "string", F.try_variant_get(F.col(f"f.{t}"), "$", "string")).alias(t) for t in texts
+    ]
     return parsed.select(
+        *keep,
+        *further,
         "pull_id",
         "pulled_at",
         "page_no",
