@@ -27,7 +27,7 @@ def alert_time_to_close(spark: SparkSession, landing_dir: str, as_of=None) -> Da
     A presence is a run of consecutive successful snapshots that hold an alert and route;
     it closes the grace time after the last of them. Stated end times play no part.
     """
-    f = Feeds(spark, landing_dir)
+    f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     snapshots = number_snapshots(f.ok_pulls(S.FEED_ALERTS, as_of))
     newest = snapshots.agg(F.max("idx").alias("newest"))

@@ -27,10 +27,15 @@ DEFAULT_PREV_AS_OF = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
 
 class Feeds:
-    """One landing directory and the pull sets the layers are built from."""
+    """One landing directory and the pull sets the layers are built from.
 
-    def __init__(self, spark: SparkSession, landing_dir: str):
+    Without ``alert_texts`` alert headers and descriptions are NULL and never read:
+    counts and durations do not need the bulk of the alert feed.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, alert_texts: bool = True):
         self.spark = prepare(spark)
+        self.alert_texts = alert_texts
         self.landing = L.Landing(spark, landing_dir)
         self._newest: dict[str, tuple[dt.datetime, int]] | None = None
 
@@ -55,7 +60,16 @@ class Feeds:
         return self.landing.pull_log_is_small
 
     def table(self, name: str) -> DataFrame:
-        return self.landing.table(name)
+        rows = self.landing.table(name)
+        if name == "alert_snapshots" and not self.alert_texts:
+            slim = F.struct(
+                *[
+                    (F.lit(None).cast("string") if name in ("header", "description") else F.col("attributes")[name]).alias(name)
+                    for name in rows.schema["attributes"].dataType.names
+                ]
+            )
+            return rows.withColumn("attributes", slim)
+        return rows
 
     def ok_pulls(self, feed: str, as_of=None) -> DataFrame:
         pulls = L.successful_pulls(self.landing.pulls, feed)
@@ -281,20 +295,20 @@ def gold_rail_alerts(spark: SparkSession, landing_dir: str, as_of=None) -> DataF
 
 def line_day_facts(spark: SparkSession, landing_dir: str, as_of=None, station: str = S.HOME_STATION) -> DataFrame:
     """Per line and service day: riders, distinct alerts in force and the home station's weather."""
-    f = Feeds(spark, landing_dir)
+    f = Feeds(spark, landing_dir, alert_texts=False)
     return f.facts(f.resolve(as_of, S.FEED_ALERTS), station)
 
 
 def line_alert_counts(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
     """Distinct alerts in force per line and service day."""
-    f = Feeds(spark, landing_dir)
+    f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     return layers.line_alert_counts(f.ridership_silver(as_of), f.alert_silver(as_of), as_of)
 
 
 def join_active_intervals(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
     """Each line-day of ridership paired with every alert in force on that line that day."""
-    f = Feeds(spark, landing_dir)
+    f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     return layers.join_active_intervals(f.ridership_silver(as_of), f.alert_silver(as_of), as_of)
 

@@ -19,20 +19,20 @@ from railpulse.plans.jobs import Feeds
 ALL_LINES = M.ALL_LINES
 
 
-def _gold(spark: SparkSession, landing_dir: str, as_of):
-    f = Feeds(spark, landing_dir)
+def _gold(spark: SparkSession, landing_dir: str, as_of, texts: bool = False):
+    f = Feeds(spark, landing_dir, alert_texts=texts)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     return f.gold_alerts(as_of), as_of
 
 
-def _trailing(spark, landing_dir, as_of, lines) -> DataFrame:
-    gold, as_of = _gold(spark, landing_dir, as_of)
+def _trailing(spark, landing_dir, as_of, lines, texts: bool = False) -> DataFrame:
+    gold, as_of = _gold(spark, landing_dir, as_of, texts)
     return M.trailing_alerts(gold, as_of, lines)
 
 
 def _trailing_facts(spark, landing_dir, as_of, lines) -> DataFrame:
     """Line-day facts of the trailing year, cut to it before alerts and weather are joined."""
-    f = Feeds(spark, landing_dir)
+    f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     ridership = M.trailing_ridership(f.ridership_silver(as_of), lines)
     return layers.line_day_facts(ridership, f.alert_silver(as_of), f.weather_silver(as_of), as_of, S.HOME_STATION)
@@ -42,24 +42,24 @@ def _trailing_facts(spark, landing_dir, as_of, lines) -> DataFrame:
 
 def filter_by_lines(spark: SparkSession, landing_dir: str, as_of=None, lines: Sequence[str] = ALL_LINES) -> DataFrame:
     """Enriched alerts on the routes of the chosen lines."""
-    gold, _ = _gold(spark, landing_dir, as_of)
+    gold, _ = _gold(spark, landing_dir, as_of, texts=True)
     return M.filter_by_lines(gold, lines)
 
 
 def trailing_alerts(spark: SparkSession, landing_dir: str, as_of=None, lines: Sequence[str] = ALL_LINES) -> DataFrame:
     """Enriched alerts on the chosen lines that started within the trailing twelve months."""
-    return _trailing(spark, landing_dir, as_of, lines)
+    return _trailing(spark, landing_dir, as_of, lines, texts=True)
 
 
 def active_alerts(spark: SparkSession, landing_dir: str, as_of=None, lines: Sequence[str] = ALL_LINES) -> DataFrame:
     """Alert rows in force at ``as_of`` on the chosen lines."""
-    gold, as_of = _gold(spark, landing_dir, as_of)
+    gold, as_of = _gold(spark, landing_dir, as_of, texts=True)
     return M.active_alerts(gold, as_of, lines)
 
 
 def upcoming_alerts(spark: SparkSession, landing_dir: str, as_of=None, lines: Sequence[str] = ALL_LINES) -> DataFrame:
     """Alert rows on the chosen lines starting after ``as_of``."""
-    gold, as_of = _gold(spark, landing_dir, as_of)
+    gold, as_of = _gold(spark, landing_dir, as_of, texts=True)
     return M.upcoming_alerts(gold, as_of, lines)
 
 
@@ -87,7 +87,7 @@ def median_alert_duration(spark: SparkSession, landing_dir: str, as_of=None) ->
 
 def data_freshness(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
     """Latest ingestion and data date of each silver source."""
-    f = Feeds(spark, landing_dir)
+    f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     return M.data_freshness(f.alert_silver(as_of), f.route_silver(as_of), f.ridership_silver(as_of), f.weather_silver(as_of))
 

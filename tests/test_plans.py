@@ -39,3 +39,14 @@ def test_scan_reads_only_needed_columns(spark, folder):
 def test_interval_count_has_no_pair_join(spark, folder):
     text = plan(jobs.line_alert_counts(spark, folder))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("query", [reports.alert_kpis, jobs.line_alert_counts])
+def test_alert_counts_read_no_texts(spark, folder, query):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan(query(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schemas = [s.split("\n")[0] for s in text.split("ReadSchema: ") if "informed_entity" in s.split("\n")[0]]
+    assert schemas and not any("header:" in s or "description:" in s for s in schemas)
