@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ranks.classify(t) for t in batch.column(text_at).to_pylist()]
+            found = [ranks.classify(t.as_py()) for t in batch.column(text_at)]
             lang, score = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, lang, score], [*batch.schema.names, "lang_pred", "score"])
 

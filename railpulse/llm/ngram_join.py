@@ -80,13 +80,16 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t, width) for t in batch.column("text").to_pylist()]
-            ordered = np.sort(np.concatenate([*found, np.zeros(0, np.uint64)]))
-            starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))[: len(ordered)]
-            counts = np.diff(np.append(starts, len(ordered)))
-            keep = counts >= max(2, len(found) / (2 * FREQUENT_SHARE))
+            found = [shingle_set(t.as_py(), width) for t in batch.column("text")]
+            least = max(2, len(found) / (2 * FREQUENT_SHARE))
+            ordered = np.concatenate([*found, np.zeros(0, np.uint64)])
+            del found
+            ordered.sort()
+            # Leaves out one occurrence of each shingle, and with it those that occur once.
+            shingles, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+            keep = repeats + 1 >= least
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ordered[starts][keep].view(np.int64)), pa.array(counts[keep].astype(np.int64))],
+                [pa.array(shingles[keep].view(np.int64)), pa.array(repeats[keep].astype(np.int64) + 1)],
                 ["shingle", "n"],
             )
 
@@ -110,8 +113,8 @@ def _profiles(
     """Per document: set size, a key of the whole set, required matches and the prefix."""
     for batch in batches:
         sizes, keys, matches, prefixes = [], [], [], []
-        for text in batch.column("text").to_pylist():
-            shingles = shingle_set(text, width)
+        for text in batch.column("text"):
+            shingles = shingle_set(text.as_py(), width)
             ordered, cost = _ordered(shingles, frequent, counts)
             required = -(-percent * len(shingles) // 100)
             most = min(MOST_MATCHES, required)
@@ -123,7 +126,8 @@ def _profiles(
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))
             matches.append(m)
-            prefixes.append(ordered[: len(shingles) - required + m].view(np.int64))
+            # A copy, so that the rest of the set does not stay in memory.
+            prefixes.append(ordered[: len(shingles) - required + m].view(np.int64).copy())
         ends = np.cumsum([0, *map(len, prefixes)])
         yield pa.RecordBatch.from_arrays(
             [
