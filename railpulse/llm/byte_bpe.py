@@ -17,6 +17,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # query that touches every row of a word in each of its steps would grow with the square.
 LONGEST_QUERIED = 200
 # Words encoded by one query, and words a worker remembers: both bound its memory.
-WORDS_PER_QUERY = 100_000
+WORDS_PER_QUERY = 30_000
 WORDS_REMEMBERED = 300_000
 # Texts are taken together up to this many characters; a longer text goes alone.
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 500_000
 
 CONTRACT = """
 WITH RECURSIVE tokens(live, word, pos, next, id) AS (
@@ -180,7 +181,7 @@ def _vocabulary(rank_file: bytes) -> ByteBpe:
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``CHARACTERS_AT_ONCE``."""
-    lengths = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
+    lengths = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(lengths):
         before = lengths[at - 1] if at else 0
