@@ -3,7 +3,8 @@
 A gear rolling hash over 32 bytes is taken at every place, and texts are cut where it
 is the least for 16 bytes around. So equal passages are cut alike wherever they stand,
 an insertion moves only the cuts next to it, and chunks have some 17 to 70 bytes.
-Chunks are compared by digest; neighbouring repeated chunks join into passages.
+Chunks are compared by digest; neighbouring repeated chunks that first stand in the same
+document join into passages.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "end": ends.astype(np.int32),
                 "length": np.diff(ends, prepend=0).astype(np.int32),
                 "digest": np.array(digests, np.uint64).view(np.int64),
+                "last": ends == len(raw),
             })
 
 
@@ -71,13 +73,17 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
 
     ``docs`` needs a unique long ``doc_id`` and ``text``; other columns are ignored.
     Returns ``doc_id, start, end, first_doc_id, kept``: byte places in the UTF-8 text,
-    the smallest document that holds any chunk of the passage, and whether this document is
-    that one, so that dropping the other places leaves each passage once. Repeats
-    inside one document alone do not count. Null and empty texts have no passages.
+    the smallest document that holds each chunk of the passage, and whether this document is
+    that one, so that dropping the other places leaves every chunk in its first document.
+    A repeated stretch counts from ``least_bytes`` on; it is split into passages where the
+    first document changes, and these may be shorter. A stretch is exact to one chunk where
+    it borders on text of its own: a lone chunk there, cut alike by chance in later
+    documents only, is no passage and stays in all of them. Repeats inside one document
+    alone do not count. Null and empty texts have no passages.
     """
     chunks = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _chunks, "doc_id long, number int, end int, length int, digest long"
+            _chunks, "doc_id long, number int, end int, length int, digest long, last boolean"
         )
     )
     repeated = stored(
@@ -87,15 +93,30 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
         .drop("last_doc_id")
     )
     by_place = Window.partitionBy("doc_id").orderBy("number")
+    moved = F.col("first_doc_id") != F.lag("first_doc_id").over(by_place)
+    whole = Window.partitionBy("doc_id", "stretch")
+    onward = whole.orderBy("passage")
+    before, after = F.lag("first_doc_id").over(onward), F.lead("first_doc_id").over(onward)
+    # The cut of such a chunk depends on the text around the stretch.
+    blurred = (F.col("chunks") == 1) & (
+        (before.isNull() & (after < F.col("first_doc_id")) & (F.col("start") > 0))
+        | (after.isNull() & (before < F.col("first_doc_id")) & ~F.col("last"))
+    )
     return (
         chunks.join(repeated, "digest")
-        .withColumn("run", F.col("number") - F.row_number().over(by_place))
-        .groupBy("doc_id", "run")
+        .withColumn("stretch", F.col("number") - F.row_number().over(by_place))
+        .withColumn("moved", F.coalesce(moved, F.lit(False)).cast("long"))
+        .withColumn("passage", F.sum("moved").over(by_place))
+        .groupBy("doc_id", "stretch", "passage")
         .agg(
             F.min(F.col("end") - F.col("length")).alias("start"),
             F.max("end").alias("end"),
-            F.min("first_doc_id").alias("first_doc_id"),
+            F.first("first_doc_id").alias("first_doc_id"),
+            F.max("last").alias("last"),
+            F.count("*").alias("chunks"),
         )
-        .where(F.col("end") - F.col("start") >= least_bytes)
+        .withColumn("blurred", F.coalesce(blurred, F.lit(False)))
+        .withColumn("bytes", F.sum(F.col("end") - F.col("start")).over(whole))
+        .where((F.col("bytes") >= least_bytes) & ~F.col("blurred"))
         .select("doc_id", "start", "end", "first_doc_id", (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
     )

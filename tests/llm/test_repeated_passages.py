@@ -27,6 +27,27 @@ def test_shared_passages(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_copies_that_share_a_fragment_with_an_earlier_document(spark):
+    rng = random.Random(5)
+
+    def prose(words):
+        return " ".join("".join(rng.choices("abcdefghiklmnoprst", k=rng.randint(2, 9))) for _ in range(words))
+
+    fragment = prose(40)
+    copied = f"{prose(150)} {fragment} {prose(150)}"
+    texts = {1: f"{prose(60)} {fragment} {prose(60)}", 2: copied, 3: copied}
+    found = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    left = {i: bytearray(t.encode()) for i, t in texts.items()}
+    for row in sorted(found, key=lambda r: -r.start):
+        if not row.kept:
+            del left[row.doc_id][row.start : row.end]
+    assert not left[3] and {r.first_doc_id for r in found if r.doc_id == 3} == {1, 2}
+    before, after = copied.encode().split(fragment.encode())
+    # The chunks at the fragment's edges also hold some of the words around it.
+    assert before[:-70] in left[2] and after[70:] in left[2] and fragment.encode() in left[1]
+    assert len(left[2]) < len(copied)
+
+
 def test_cuts_depend_on_content_alone():
     text = random.Random(3).randbytes(5000)
     ends, moved = set(chunk_ends(text).tolist()), set((chunk_ends(b"inserted" + text) - 8).tolist())
