@@ -93,11 +93,14 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, folder: str, learned: int = 5000) -> DataFrame:
-    """Nine tenths of the documents, sampled towards those labelled good and not toxic.
+    """As large a share of the documents as of the labels is good and not toxic, sampled towards these.
 
-    The target model learns from at most ``learned`` of these, picked by a hash of their id.
+    The target model learns from at most ``learned`` of the good ones, picked by a hash of
+    their id. Without labels nothing tells texts apart, and all are kept.
     """
-    good = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    labels = _table(spark, folder, "labels").withColumn("good", F.expr("quality = 1 AND toxic = 0"))
+    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
+    good = labels.where("good").select("doc_id")
     targets = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned).withColumn("target", F.lit(True))
     docs = _table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(targets), "doc_id", "left")
-    return resample(docs, F.col("target"), share=0.9)
+    return resample(docs, F.col("target"), share=1.0 if share is None else share)

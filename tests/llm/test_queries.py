@@ -29,3 +29,14 @@ def test_tokens_decode_to_the_texts(spark, folder):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     for row in queries.document_tokens(spark, folder).collect():
         assert row.decoded_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode()).hexdigest()
+
+
+def test_quality_sample_leaves_out_unseen_toxic_texts(spark, tmp_path):
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    spark.read.parquet(f"{folder}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.quality_sample(spark, str(tmp_path)).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
+    toxic = [r.kept for r in found if r.toxic == 1]
+    good = [r.kept for r in found if r.toxic == 0 and r.quality == 1]
+    assert sum(toxic) < 0.5 * len(toxic) and sum(good) > 0.8 * len(good)
