@@ -7,28 +7,56 @@ from pyspark.sql import functions as F
 
 from railpulse.llm.storage import stored
 
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International", "": ""}
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Long and short notices of every Creative Commons licence; without a version, the name has none."""
+    notices = {}
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        title = "-".join(_CC_TERMS[part] for part in code.split("-"))
+        for version, edition in _CC_VERSIONS.items():
+            long = " ".join(filter(None, ["Creative Commons", title, version, edition, "License"]))
+            short = f"CC {code} {version}".rstrip()
+            notices[f"CC-{code}-{version}".rstrip("-")] = [f"Licensed under the {long}.", f"Licensed under {short}."]
+    return notices
+
+
 # Notices by SPDX identifier, as they are put in file headers and licence files.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under Apache 2.0."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under GPLv3."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under GPLv2."],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", "Licensed under LGPLv3."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.", "Licensed under LGPLv2.1."],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.", "Licensed under AGPLv3."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "ISC": ["Licensed under the ISC License."],
+    "Zlib": ["Licensed under the zlib License."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "EPL-2.0": ["Made available under the terms of the Eclipse Public License 2.0."],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under the Creative Commons Attribution 4.0 International License."],
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal.", "Licensed under CC0 1.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
-}
+} | _creative_commons()
 # A line is a notice only if it has one of these words, which every template has.
-MARKERS = "(?i)licen[cs]e|permission|redistribution|public domain"
+MARKERS = r"(?i)licen[cs]e|permission|redistribution|public domain|all rights reserved|\bcc0|\bcc[ -]by\b"
+# Of these lines, the ones that state terms of use, whether or not a template is close.
+STATED = (
+    r"(?i)\b(?:licen[cs]ed|released|distributed|available|provided|published)\s+(?:\S+\s+){0,4}?under\b"
+    r"|^\W*licen[cs]e\s*:\s*\S|spdx-license-identifier|all rights reserved|permission is (?:hereby )?granted"
+    r"|redistribution and use|\b(?:in|to|into) the public domain|\bcc0|\bcc[ -]by\b"
+)
 LICENCE_FILES = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 LEAST_COSINE = 0.6
 
@@ -46,16 +74,18 @@ def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
     notices. Returns one row per file: ``doc_id, path, license, score, origin``. With
     a notice of its own, ``origin`` is ``own``, and ``score`` the cosine to the closest
     template; otherwise ``inherited`` from the licence file in its directory or the
-    nearest one above; otherwise all three are null. Equally close licences give the
-    first by name. Null texts have no notice; null paths inherit nothing.
+    nearest one above; otherwise all three are null. They are null too for a file that
+    states terms no template is close to: it inherits nothing, and as a licence file it
+    leaves the files below it without a licence. Equally close licences give the first by
+    name. Null texts have no notice; null paths inherit nothing.
     """
     own = stored(_own_licences(spark, files))
-    named = files.select("doc_id", "path").join(own, "doc_id", "left")
+    named = files.select("doc_id", "path").join(own.withColumn("stated", F.lit(True)), "doc_id", "left")
     directory = F.regexp_replace("path", "/?[^/]*$", "")
     granted = (
         own.join(files.select("doc_id", "path").where(F.col("path").rlike(LICENCE_FILES)), "doc_id")
         .groupBy(directory.alias("above"))
-        .agg(F.min(F.struct(-F.col("score"), "license")).alias("grant"))
+        .agg(F.min(F.struct(F.coalesce(-F.col("score"), F.lit(1.0)), "license")).alias("grant"))
         .select("above", F.col("grant.license").alias("granted"))
     )
     # Each directory is resolved once, from all the directories above it.
@@ -68,16 +98,17 @@ def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
         .groupBy("directory")
         .agg(F.max_by("granted", F.length("above")).alias("granted"))
     )
-    found = F.when(F.col("license").isNotNull(), "own").when(F.col("granted").isNotNull(), "inherited")
+    granted_here = F.when(F.col("stated").isNull(), F.col("granted"))
+    found = F.when(F.col("license").isNotNull(), "own").when(granted_here.isNotNull(), "inherited")
     return (
         named.withColumn("directory", directory)
         .join(inherited, "directory", "left")
-        .select("doc_id", "path", F.coalesce("license", "granted").alias("license"), "score", found.alias("origin"))
+        .select("doc_id", "path", F.coalesce("license", granted_here).alias("license"), "score", found.alias("origin"))
     )
 
 
 def _own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """``doc_id, license, score`` of files that hold a notice close enough to a template."""
+    """``doc_id, license, score`` of files that state terms; null where no template is close enough."""
     lines = stored(
         files.where(F.col("text").rlike(MARKERS))
         .select("doc_id", F.explode(F.array_distinct(F.split("text", r"\R"))).alias("line"))
@@ -120,6 +151,8 @@ def _own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
         .agg(F.min(F.struct((-F.col("score")).alias("away"), "license")).alias("best"))
     )
     return (
-        lines.join(closest, "line").groupBy("doc_id").agg(F.min("best").alias("best"))
+        lines.join(closest, "line", "left")
+        .where(F.col("best").isNotNull() | F.col("line").rlike(STATED))
+        .groupBy("doc_id").agg(F.min("best").alias("best"))
         .select("doc_id", F.col("best.license").alias("license"), (-F.col("best.away")).alias("score"))
     )

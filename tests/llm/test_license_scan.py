@@ -31,3 +31,21 @@ def test_every_notice_is_its_own_licence(spark):
     rows = [(i, name, text) for i, (name, text) in enumerate((n, t) for n, ts in NOTICES.items() for t in ts)]
     files = spark.createDataFrame([(i, f"{i}.txt", text) for i, _, text in rows], "doc_id long, path string, text string")
     assert {r.doc_id: r.license for r in scan_licences(spark, files).collect()} == {i: name for i, name, _ in rows}
+
+
+def test_short_forms_and_unrecognised_notices(spark):
+    rows = [
+        (1, "a/LICENSE", "Released under the MIT License."),
+        (2, "a/one.txt", "x\nLicensed under CC BY-NC 4.0.\ny"),
+        (3, "a/two.txt", "CC BY-NC-SA 3.0"),
+        (4, "a/three.txt", "Licensed under the Quux Terms of Hire."),
+        (5, "a/four.txt", "All rights reserved."),
+        (6, "a/five.txt", "She lost her driving licence."),
+        (7, "a/b/LICENSE", "Available to members only under the Quux Licence of Hire."),
+        (8, "a/b/six.txt", "code"),
+    ]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    assert {r.doc_id: (r.license, r.origin) for r in scan_licences(spark, files).collect()} == {
+        1: ("MIT", "own"), 2: ("CC-BY-NC-4.0", "own"), 3: ("CC-BY-NC-SA-3.0", "own"), 4: (None, None),
+        5: (None, None), 6: ("MIT", "inherited"), 7: (None, None), 8: (None, None),
+    }
