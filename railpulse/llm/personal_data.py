@@ -24,8 +24,17 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-# Strings that may turn out to be identifiers: a few letters, then seven digits or more.
-CANDIDATE = r"(?<![A-Za-z0-9._%+@-])[A-Za-z]{0,6}+-?+[0-9][0-9-]{5,30}+[0-9]?+(?![A-Za-z0-9@])"
+# Strings that may turn out to be identifiers: an address at a host without dots, groups
+# of digits with single spaces between them, an area code in brackets and its number, or
+# a few letters and then six places or more of digits, hyphens, dots and slashes.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9._%+@-])(?:"
+    rf"{_LOCAL}++@[A-Za-z0-9-]++(?!\.[A-Za-z0-9])"
+    r"|[0-9]{1,4}+(?:\x20[0-9]{2,4}+){2,6}+"
+    r"|\([0-9]{1,5}+\)[\x20.-]?+[0-9]{2,8}+(?:[\x20.-][0-9]{2,8}+){0,4}+"
+    r"|[A-Za-z]{0,6}+-?+[0-9][0-9./-]{4,30}[0-9]"
+    r")(?![A-Za-z0-9@])"
+)
 CONTEXT = r"\p{L}++[^\p{L}\n]++\p{L}++[^\p{L}\n]*+$"
 ROUNDS = 3
 LEAST_KNOWN = 3

@@ -61,6 +61,17 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert not any(learned.values())
 
 
+def test_contexts_reveal_identifiers_of_other_forms(spark):
+    phones = [f"please call back +1 555 010 {i:04}" for i in range(30)]
+    mails = [f"please write to user{i}@example.com" for i in range(10)]
+    hidden = ["06 12 34 56 78", "212.555.0142", "(212) 555-0142", "212/555/0142", "555-010-7777"]
+    texts = [*phones, *mails, *(f"Please call back {h} 3 times." for h in hidden[1:]), f"Please call back {hidden[0]}.",
+             "Please write to jane@intranet.", "the serial number 212.555.0143 is fine"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(s.kind, texts[r.doc_id][s.start : s.end]) for r in find_personal_data(docs).collect() for s in r.spans if not s.base}
+    assert found == {("phone", h) for h in hidden} | {("email", "jane@intranet")}
+
+
 def test_redact(spark):
     rows = [(1, "é mail a@b.co now 1.2.3.4", "k"), (1, None, "k"), (2, "clean", None), (2, "clean", None), (3, "+1 4111 1111 1111", "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string")
