@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse.llm.byte_bpe import encode_documents
+from railpulse.llm.filter_audit import audit_filters, document_failures
 from railpulse.llm.language_id import identify_languages, learn_profiles
 from railpulse.llm.ngram_join import near_duplicate_groups
 from railpulse.llm.personal_data import KINDS, find_personal_data
@@ -104,3 +105,9 @@ def quality_sample(spark: SparkSession, folder: str, learned: int = 5000) -> Dat
     targets = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned).withColumn("target", F.lit(True))
     docs = _table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(targets), "doc_id", "left")
     return resample(docs, F.col("target"), share=1.0 if share is None else share)
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of five text filters on every source, for each order they could run in."""
+    failures = document_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return audit_filters(failures, "ABCDE")
