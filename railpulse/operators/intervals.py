@@ -38,8 +38,9 @@ def distinct_in_force_per_day(
     non-NULL, start <= end). Instead of joining days to intervals, the
     intervals of an item are merged, turned into +1 at the start and -1 the day
     after the end, summed per (group, day) map-side, and accumulated by a
-    running sum. The running window only sees one row per distinct date per
-    group, so its size is bounded by the calendar, not by the data.
+    running sum. The rows of ``days`` ride along in the same window, so they are
+    computed once. It holds one row per distinct date and group besides them: with
+    one row per date and group in ``days``, its size is bounded by the calendar.
     """
     merged = merge_overlaps(intervals, [group, item], start, end)
     # Both boundary events come from one pass over the merged intervals.
@@ -47,15 +48,13 @@ def distinct_in_force_per_day(
         F.struct(F.col(start).alias("d"), F.lit(1).alias("v")),
         F.struct(F.date_add(end, 1).alias("d"), F.lit(-1).alias("v")),
     )
-    events = merged.select(group, F.explode(boundaries).alias("_e")).select(
-        group, F.col("_e.d").alias(day), F.col("_e.v").alias("_d")
-    )
-    marks = days.select(group, day).distinct().select(group, day, F.lit(0).alias("_d"))
-    per_day = events.unionByName(marks).groupBy(group, day).agg(F.sum("_d").alias("_d"))
-    w = Window.partitionBy(group).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    running = per_day.select(group, day, F.sum("_d").over(w).cast("bigint").alias(out))
-    counted = days.join(running, [group, day], "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
-    return counted.select(*days.columns, out)
+    events = merged.select(group, F.explode(boundaries).alias("_e")).groupBy(group, F.col("_e.d").alias(day)).agg(F.sum("_e.v").alias("_d"))
+    carried = days.select(group, day, F.lit(0).cast("bigint").alias("_d"), F.struct(*days.columns).alias("_row"))
+    both = carried.unionByName(events, allowMissingColumns=True)
+    # The default frame ends with all rows of the same day, so a day's own events count.
+    running = F.sum("_d").over(Window.partitionBy(group).orderBy(day))
+    counted = both.withColumn(out, running).where(F.col("_row").isNotNull())
+    return counted.select(*[F.col("_row")[c].alias(c) for c in days.columns], out)
 
 
 def pairs_in_force(

@@ -34,7 +34,9 @@ def micros(value) -> int:
 
 
 def instant(value) -> Column:
-    """A timestamp literal for ``value``."""
+    """A timestamp literal for ``value``; None gives a typed NULL, which matches no row."""
+    if value is None:
+        return F.lit(None).cast("timestamp")
     return F.timestamp_micros(F.lit(micros(value)))
 
 

@@ -235,3 +235,9 @@ def late_data_lookback(by_pull: DataFrame, pulls: DataFrame, months: int = 2) ->
         F.make_date(F.year("pulled_at"), F.lit(1), F.lit(1)),
     )
     return ordered.select("pull_id", "pulled_at", "max_stored_date", since.alias("since_date"))
+
+
+def reread_months(by_pull: DataFrame, lookback: DataFrame) -> DataFrame:
+    """Daily rows each pull delivers from its start date on, the part of its months that is loaded again."""
+    since = lookback.select("pull_id", "since_date")
+    return by_pull.join(since, "pull_id").where(F.col("service_date") >= F.col("since_date")).select(*by_pull.columns)

@@ -3,6 +3,10 @@
 Every function takes ``(spark, landing_dir)`` plus keyword parameters with
 defaults. Instant parameters default to the newest successful pull of the
 relevant feed, and are resolved once on the driver as one value.
+
+The stage, bronze, silver and gold functions store their table and return it as
+stored. ``store`` is the folder of the stored tables; calls that name the same one
+build on each other, and without it a call starts from a new, empty one.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from railpulse import settings as S
 from railpulse.plans import layers
 from railpulse.plans.clock import from_micros, instant, to_utc
+from railpulse.plans.refresh import NEWEST, RefreshPass, store_silver, store_silver_alerts
+from railpulse.plans.tables import LayerTables
 from railpulse.session import prepare
 from railpulse.sources import alerts as alert_feed
 from railpulse.sources import landing as L
@@ -78,18 +84,21 @@ class Feeds:
         return pulls
 
     def default_as_of(self, feed: str) -> dt.datetime | None:
-        return self.newest_pulls().get(feed, (None, None))[0]
+        """When the feed's newest successful pull was made; for an empty ``feed``, that of any feed."""
+        times = [at for name, (at, _) in self.newest_pulls().items() if feed in ("", name)]
+        return max(times, default=None)
 
     def resolve(self, as_of, feed: str = S.FEED_ALERTS) -> dt.datetime | None:
         return to_utc(as_of) if as_of is not None else self.default_as_of(feed)
 
     # -------------------------------------------------------- alerts
-    def alert_flat(self, as_of=None) -> DataFrame:
-        return alert_feed.flatten_alerts(self.table("alert_snapshots"), self.ok_pulls(S.FEED_ALERTS, as_of), small_pulls=self.small)
+    def alert_flat(self, as_of=None, pulls: DataFrame | None = None) -> DataFrame:
+        pulls = self.ok_pulls(S.FEED_ALERTS, as_of) if pulls is None else pulls
+        return alert_feed.flatten_alerts(self.table("alert_snapshots"), pulls, small_pulls=self.small)
 
     def alert_stage_pull(self, as_of) -> int | None:
         newest_at, newest_id = self.newest_pulls().get(S.FEED_ALERTS, (None, None))
-        if newest_at is not None and to_utc(as_of) >= newest_at:
+        if newest_at is None or to_utc(as_of) >= newest_at:
             return newest_id
         return L.pull_at_or_before(self.ok_pulls(S.FEED_ALERTS), instant(as_of))
 
@@ -110,26 +119,68 @@ class Feeds:
         return layers.silver_alerts(self.alert_bronze(as_of), self.alert_stage(as_of), as_of)
 
     # -------------------------------------------------------- routes
-    def route_by_pull(self, as_of=None) -> DataFrame:
-        return route_feed.routes_by_pull(self.table("route_records"), self.ok_pulls(S.FEED_ROUTES, as_of), small_pulls=self.small)
+    def route_by_pull(self, as_of=None, pulls: DataFrame | None = None) -> DataFrame:
+        pulls = self.ok_pulls(S.FEED_ROUTES, as_of) if pulls is None else pulls
+        return route_feed.routes_by_pull(self.table("route_records"), pulls, small_pulls=self.small)
+
+    def route_stage(self, as_of) -> DataFrame | None:
+        """Routes of the newest successful pull at or before ``as_of``; None without one."""
+        pull_id = L.pull_at_or_before(self.ok_pulls(S.FEED_ROUTES), instant(as_of))
+        if pull_id is None:
+            return None
+        pulls = self.ok_pulls(S.FEED_ROUTES).filter(F.col("pull_id") == F.lit(pull_id))
+        records = self.rows_of_pull("route_records", pull_id)
+        return route_feed.stage_rows(route_feed.routes_by_pull(records, pulls, small_pulls=self.small))
 
     def route_silver(self, as_of) -> DataFrame:
         return layers.silver_routes(layers.bronze_routes(self.route_by_pull(as_of)))
 
     # -------------------------------------------------------- ridership
-    def ridership_by_pull(self, as_of=None) -> DataFrame:
-        return ridership_feed.daily_ridership_by_pull(
-            self.table("gate_entries"), self.ok_pulls(S.FEED_GATE_ENTRIES, as_of), small_pulls=self.small
-        )
+    def ridership_by_pull(self, as_of=None, pulls: DataFrame | None = None) -> DataFrame:
+        pulls = self.ok_pulls(S.FEED_GATE_ENTRIES, as_of) if pulls is None else pulls
+        return ridership_feed.daily_ridership_by_pull(self.table("gate_entries"), pulls, small_pulls=self.small)
+
+    def ridership_stage(self, as_of) -> DataFrame | None:
+        """Daily entries of the newest successful pull at or before ``as_of`` that landed rows; None without one."""
+        landed = self.table("gate_entries").select("pull_id").distinct()
+        candidates = self.ok_pulls(S.FEED_GATE_ENTRIES, as_of).join(landed, "pull_id", "left_semi")
+        pull_id = L.pull_at_or_before(candidates, instant(as_of))
+        if pull_id is None:
+            return None
+        pulls = self.ok_pulls(S.FEED_GATE_ENTRIES).filter(F.col("pull_id") == F.lit(pull_id))
+        entries = self.rows_of_pull("gate_entries", pull_id)
+        return ridership_feed.stage_rows(ridership_feed.daily_ridership_by_pull(entries, pulls, small_pulls=self.small))
 
     def ridership_silver(self, as_of) -> DataFrame:
         return layers.silver_ridership(layers.bronze_ridership(self.ridership_by_pull(as_of)))
 
     # -------------------------------------------------------- weather
-    def weather_by_pull(self, as_of=None) -> DataFrame:
-        return weather_feed.daily_weather_by_pull(
-            self.table("weather_observations"), self.ok_pulls(S.FEED_OBSERVATIONS, as_of), small_pulls=self.small
-        )
+    def weather_by_pull(self, as_of=None, pulls: DataFrame | None = None) -> DataFrame:
+        pulls = self.ok_pulls(S.FEED_OBSERVATIONS, as_of) if pulls is None else pulls
+        return weather_feed.daily_weather_by_pull(self.table("weather_observations"), pulls, small_pulls=self.small)
+
+    def weather_stage(self, as_of, first_look: int = 8) -> DataFrame | None:
+        """Daily weather of the newest successful pull at or before ``as_of`` that has any; None without one.
+
+        The newest few pulls are read first and, if they are all without a usable report, ever more.
+        """
+        pulls = self.ok_pulls(S.FEED_OBSERVATIONS, as_of)
+        looked, known = first_look, pulls.count()
+        while known:
+            newest = pulls.orderBy(F.desc("pulled_at"), F.desc("pull_id")).limit(looked)
+            ids = [r[0] for r in newest.select("pull_id").collect()] if looked == first_look else None
+            rows = self.table("weather_observations")
+            rows = rows.where(F.col("pull_id").isin(ids)) if ids else rows
+            by_pull = weather_feed.daily_weather_by_pull(rows, newest, self.small)
+            pull_id = by_pull.agg(F.max_by("pull_id", F.struct("ingestion_timestamp", "pull_id"))).first()[0]
+            if pull_id is not None:
+                chosen = pulls.filter(F.col("pull_id") == F.lit(pull_id))
+                rows = self.rows_of_pull("weather_observations", pull_id)
+                return weather_feed.stage_rows(weather_feed.daily_weather_by_pull(rows, chosen, self.small))
+            if looked >= known:
+                break
+            looked *= 16
+        return None
 
     def weather_silver(self, as_of) -> DataFrame:
         return layers.silver_weather(layers.bronze_weather(self.weather_by_pull(as_of)))
@@ -152,51 +203,49 @@ def flatten_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return f.alert_flat()
 
 
-def stage_alerts(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def stage_alerts(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """The alert stage: flattened rows of the newest successful alert pull at or before ``as_of``."""
     f = Feeds(spark, landing_dir)
-    return f.alert_stage(f.resolve(as_of, S.FEED_ALERTS))
+    return LayerTables(spark, store).replace("stage_alerts", f.alert_stage(f.resolve(as_of, S.FEED_ALERTS)))
+
+
+def _stored_stage(spark: SparkSession, store: str | None, name: str, rows: DataFrame | None, schema) -> DataFrame:
+    """Replace a stage table; without a usable pull it stays as it was."""
+    tables = LayerTables(spark, store)
+    stage = tables.read(name) if rows is None else tables.replace(name, rows)
+    return spark.createDataFrame([], schema) if stage is None else stage
 
 
-def stage_routes(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def stage_routes(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """The route stage: rapid-transit routes of the newest successful route pull at or before ``as_of``."""
     f = Feeds(spark, landing_dir)
-    as_of = f.resolve(as_of, S.FEED_ROUTES)
-    pull_id = L.pull_at_or_before(f.ok_pulls(S.FEED_ROUTES), instant(as_of))
-    pulls = f.ok_pulls(S.FEED_ROUTES).filter(F.col("pull_id") == F.lit(pull_id))
-    return route_feed.stage_rows(route_feed.routes_by_pull(f.rows_of_pull("route_records", pull_id), pulls, small_pulls=f.small))
+    rows = f.route_stage(f.resolve(as_of, S.FEED_ROUTES))
+    return _stored_stage(spark, store, "stage_routes", rows, route_feed.STAGE_ROUTES_SCHEMA)
 
 
-def stage_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def stage_ridership(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Daily gated entries of the newest successful gate-entry pull at or before ``as_of`` that landed rows."""
     f = Feeds(spark, landing_dir)
-    as_of = f.resolve(as_of, S.FEED_GATE_ENTRIES)
-    landed = f.table("gate_entries").select("pull_id").distinct()
-    candidates = f.ok_pulls(S.FEED_GATE_ENTRIES, as_of).join(landed, "pull_id", "left_semi")
-    pull_id = L.pull_at_or_before(candidates, instant(as_of))
-    pulls = f.ok_pulls(S.FEED_GATE_ENTRIES).filter(F.col("pull_id") == F.lit(pull_id))
-    by_pull = ridership_feed.daily_ridership_by_pull(f.rows_of_pull("gate_entries", pull_id), pulls, small_pulls=f.small)
-    return ridership_feed.stage_rows(by_pull)
+    rows = f.ridership_stage(f.resolve(as_of, S.FEED_GATE_ENTRIES))
+    return _stored_stage(spark, store, "stage_ridership", rows, ridership_feed.STAGE_RIDERSHIP_SCHEMA)
 
 
-def stage_weather(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def stage_weather(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Daily weather per station for the day asked by the newest usable weather pull at or before ``as_of``."""
     f = Feeds(spark, landing_dir)
-    as_of = f.resolve(as_of, S.FEED_OBSERVATIONS)
-    pulls = f.ok_pulls(S.FEED_OBSERVATIONS, as_of)
-    usable = weather_feed.usable_observations(f.table("weather_observations"), pulls, f.small).filter(
-        F.to_date("observed_at") == weather_feed.requested_day(F.col("pulled_at"))
-    )
-    pull_id = L.pull_at_or_before(usable.select("pull_id", "pulled_at").distinct(), instant(as_of))
-    chosen = f.ok_pulls(S.FEED_OBSERVATIONS).filter(F.col("pull_id") == F.lit(pull_id))
-    by_pull = weather_feed.daily_weather_by_pull(f.rows_of_pull("weather_observations", pull_id), chosen, f.small)
-    return weather_feed.stage_rows(by_pull)
-
-
-def rejected_feed_pulls(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every pull whose rows must not be loaded, with the reason and the rows it landed anyway."""
+    rows = f.weather_stage(f.resolve(as_of, S.FEED_OBSERVATIONS))
+    return _stored_stage(spark, store, "stage_weather", rows, weather_feed.STAGE_WEATHER_SCHEMA)
+
+
+def rejected_feed_pulls(spark: SparkSession, landing_dir: str, store: str | None = None) -> DataFrame:
+    """Every pull whose rows must not be loaded, with the reason and the rows it landed anyway.
+
+    Those rows are set apart in one table per feed, named ``quarantined_`` and the landed table.
+    """
     f = Feeds(spark, landing_dir)
-    return L.rejected_feed_pulls(f.landing)
+    tables = LayerTables(spark, store)
+    apart = [tables.replace(f"quarantined_{name}", L.quarantined_rows(f.landing, name)) for name in L.FEED_TABLES]
+    return L.count_quarantined(L.rejected_pulls(f.landing.pulls), apart)
 
 
 def normalize_service_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -229,28 +278,31 @@ def daily_weather_by_pull(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ bronze
 
-def bronze_alerts(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def bronze_alerts(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Last staged version of every alert and route seen by successful pulls up to ``as_of``."""
     f = Feeds(spark, landing_dir)
-    return f.alert_bronze(f.resolve(as_of, S.FEED_ALERTS))
+    return LayerTables(spark, store).merge("bronze_alerts", f.alert_bronze(f.resolve(as_of, S.FEED_ALERTS)), newest=NEWEST)
 
 
-def bronze_routes(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def bronze_routes(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Last staged version of each rapid-transit route up to ``as_of``."""
     f = Feeds(spark, landing_dir)
-    return layers.bronze_routes(f.route_by_pull(f.resolve(as_of, S.FEED_ROUTES)))
+    staged = layers.bronze_routes(f.route_by_pull(f.resolve(as_of, S.FEED_ROUTES)))
+    return LayerTables(spark, store).merge("bronze_routes", staged, newest=NEWEST)
 
 
-def bronze_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def bronze_ridership(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Latest daily gated-entry total per date and line across overlapping pulls up to ``as_of``."""
     f = Feeds(spark, landing_dir)
-    return layers.bronze_ridership(f.ridership_by_pull(f.resolve(as_of, S.FEED_GATE_ENTRIES)))
+    staged = layers.bronze_ridership(f.ridership_by_pull(f.resolve(as_of, S.FEED_GATE_ENTRIES)))
+    return LayerTables(spark, store).merge("bronze_ridership", staged, newest=NEWEST)
 
 
-def bronze_weather(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def bronze_weather(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Latest daily weather row per date and station up to ``as_of``."""
     f = Feeds(spark, landing_dir)
-    return layers.bronze_weather(f.weather_by_pull(f.resolve(as_of, S.FEED_OBSERVATIONS)))
+    staged = layers.bronze_weather(f.weather_by_pull(f.resolve(as_of, S.FEED_OBSERVATIONS)))
+    return LayerTables(spark, store).merge("bronze_weather", staged, newest=NEWEST)
 
 
 def mark_live(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
@@ -263,40 +315,49 @@ def mark_live(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
 
 # ------------------------------------------------------------------ silver and gold
 
-def silver_alerts(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def silver_alerts(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Cleaned alerts at ``as_of``: repaired starts, inferred ends, local dates, labels, durations."""
     f = Feeds(spark, landing_dir)
-    return f.alert_silver(f.resolve(as_of, S.FEED_ALERTS))
+    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    return store_silver_alerts(LayerTables(spark, store), f.alert_bronze(as_of), f.alert_stage(as_of), as_of)
 
 
-def silver_routes(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def silver_routes(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Route dimension with readable names and rail-type labels."""
     f = Feeds(spark, landing_dir)
-    return f.route_silver(f.resolve(as_of, S.FEED_ROUTES))
+    bronze = layers.bronze_routes(f.route_by_pull(f.resolve(as_of, S.FEED_ROUTES)))
+    return store_silver(LayerTables(spark, store), "routes", bronze)
 
 
-def silver_ridership(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def silver_ridership(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Conformed daily ridership per date and line."""
     f = Feeds(spark, landing_dir)
-    return f.ridership_silver(f.resolve(as_of, S.FEED_GATE_ENTRIES))
+    bronze = layers.bronze_ridership(f.ridership_by_pull(f.resolve(as_of, S.FEED_GATE_ENTRIES)))
+    return store_silver(LayerTables(spark, store), "ridership", bronze)
 
 
-def silver_weather(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+def silver_weather(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
     """Conformed daily weather per date and station."""
     f = Feeds(spark, landing_dir)
-    return f.weather_silver(f.resolve(as_of, S.FEED_OBSERVATIONS))
+    bronze = layers.bronze_weather(f.weather_by_pull(f.resolve(as_of, S.FEED_OBSERVATIONS)))
+    return store_silver(LayerTables(spark, store), "weather", bronze)
 
 
-def gold_rail_alerts(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
-    """Alerts enriched with their route's attributes."""
+def gold_rail_alerts(spark: SparkSession, landing_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Alerts enriched with their route's attributes, stored and published as the view ``gold_rail_alerts``."""
     f = Feeds(spark, landing_dir)
-    return f.gold_alerts(f.resolve(as_of, S.FEED_ALERTS))
+    return LayerTables(spark, store).publish("gold_rail_alerts", f.gold_alerts(f.resolve(as_of, S.FEED_ALERTS)))
+
 
+def line_day_facts(
+    spark: SparkSession, landing_dir: str, as_of=None, station: str = S.HOME_STATION, store: str | None = None
+) -> DataFrame:
+    """Per line and service day: riders, distinct alerts in force and the home station's weather.
 
-def line_day_facts(spark: SparkSession, landing_dir: str, as_of=None, station: str = S.HOME_STATION) -> DataFrame:
-    """Per line and service day: riders, distinct alerts in force and the home station's weather."""
+    Stored by service month and published as the view ``line_day_facts``.
+    """
     f = Feeds(spark, landing_dir, alert_texts=False)
-    return f.facts(f.resolve(as_of, S.FEED_ALERTS), station)
+    return LayerTables(spark, store).publish("line_day_facts", f.facts(f.resolve(as_of, S.FEED_ALERTS), station))
 
 
 def line_alert_counts(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
@@ -386,28 +447,23 @@ def kpi_history(spark: SparkSession, landing_dir: str, lines: Sequence[str] = S.
     return history.kpi_history(f.alert_flat(), f.ok_pulls(S.FEED_ALERTS), lines)
 
 
-def late_data_lookback(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Start date each successful gate-entry pull should request."""
+def late_data_lookback(spark: SparkSession, landing_dir: str, store: str | None = None) -> DataFrame:
+    """Start date each successful gate-entry pull should request; its months from there on are merged into bronze."""
     from railpulse.plans import history
 
     f = Feeds(spark, landing_dir)
-    return history.late_data_lookback(f.ridership_by_pull(), f.ok_pulls(S.FEED_GATE_ENTRIES))
+    by_pull = f.ridership_by_pull()
+    since = history.late_data_lookback(by_pull, f.ok_pulls(S.FEED_GATE_ENTRIES))
+    reread = layers.bronze_ridership(history.reread_months(by_pull, since))
+    LayerTables(spark, store).merge("bronze_ridership", reread, newest=NEWEST)
+    return since
 
 
 # ------------------------------------------------------------------ refresh
 
 def refresh_layers(
-    spark: SparkSession, landing_dir: str, as_of=None, station: str = S.HOME_STATION, store_root: str | None = None
+    spark: SparkSession, landing_dir: str, as_of=None, station: str = S.HOME_STATION, store: str | None = None
 ) -> DataFrame:
-    """One pass from landed feeds to gold at ``as_of``; returns the stored line-day facts.
-
-    ``store_root`` holds the stored layers; by default a new folder under the
-    session's ``spark.checkpoint.dir``, so the pass starts from nothing.
-    """
-    import uuid
-
-    from railpulse.plans.refresh import refresh_layers as run
-    from railpulse.session import checkpoint_root
-
-    root = store_root or f"{checkpoint_root(spark)}/railpulse-layers-{uuid.uuid4().hex[:12]}"
-    return run(spark, landing_dir, root, as_of, station)
+    """One pass from landed feeds to gold at ``as_of``; returns the stored line-day facts."""
+    f = Feeds(spark, landing_dir)
+    return RefreshPass(f, LayerTables(spark, store), f.resolve(as_of, S.FEED_ALERTS), station).run()

@@ -41,14 +41,14 @@ def trailing_alerts(gold: DataFrame, as_of, lines: Sequence[str] = ALL_LINES, mo
 
 
 def trailing_ridership(facts: DataFrame, lines: Sequence[str] = ALL_LINES, months: int = 12) -> DataFrame:
-    """Line-days of ``lines`` within ``months`` of the latest service date of all lines."""
-    latest = facts.agg(F.max("service_date").alias("_latest"))
-    scoped = facts.filter(F.col("route_name").isin(*lines)) if lines else facts.filter(F.lit(False))
-    return (
-        scoped.crossJoin(F.broadcast(latest))
-        .filter(F.col("service_date") >= F.add_months(F.col("_latest"), -months))
-        .drop("_latest")
-    )
+    """Line-days of ``lines`` within ``months`` of the latest service date of all lines.
+
+    The latest date comes from a window over all line-days, a few per calendar day, so
+    that what they are computed from is read once.
+    """
+    latest = F.max("service_date").over(Window.partitionBy(F.lit(0)))
+    recent = facts.withColumn("_latest", latest).where(F.col("service_date") >= F.add_months("_latest", -months)).drop("_latest")
+    return recent.filter(F.col("route_name").isin(*lines)) if lines else recent.filter(F.lit(False))
 
 
 def active_alerts(gold: DataFrame, as_of, lines: Sequence[str] = ALL_LINES) -> DataFrame:

@@ -1,10 +1,8 @@
-"""One refresh pass: landed feeds → stage → bronze → silver → gold, stored and resumable.
+"""Storing each layer, and one pass over all of them: landed feeds → stage → bronze → silver → gold.
 
-``refresh_layers`` stages each source's newest usable pull at or before
-``as_of``, upserts every pull that no earlier refresh has applied into
-bronze, however late it landed, merges silver incrementally and publishes the gold tables as views.
-From an empty store the bronze backfill is one aggregation over every pull
-(the same result as upserting them one by one in pulled_at order).
+Every step compares what it is given with what is stored, so it does the same whether a
+pass starts from nothing, follows another, picks up a pull that landed late or repeats
+one that stopped: only rows that the next layer does not hold yet are computed anew.
 """
 
 from __future__ import annotations
@@ -15,160 +13,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse import settings as S
-from railpulse.operators.keyed import upsert_by_key
-from railpulse.plans import incremental, layers
-from railpulse.plans.clock import instant, to_utc
-from railpulse.plans.jobs import Feeds
-from railpulse.plans.store import LayerStore
-from railpulse.sources import alerts as alert_feed
-from railpulse.sources import landing as L
-from railpulse.sources import ridership as ridership_feed
-from railpulse.sources import routes as route_feed
-from railpulse.sources import weather as weather_feed
-from railpulse.sources.alerts import ALERT_KEYS
-from railpulse.sources.ridership import RIDERSHIP_KEYS
-from railpulse.sources.weather import WEATHER_KEYS
+from railpulse.plans import layers
+from railpulse.plans.clock import instant, max_instant
+from railpulse.plans.incremental import open_alert_ids
+from railpulse.plans.tables import KEYS, LayerTables
 
-GOLD_ALERTS_VIEW = "gold_rail_alerts"
-LINE_DAY_VIEW = "line_day_facts"
+NEWEST = "ingestion_timestamp"
 
 
-def _newest(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
-    """The updates that are no older than the stored row of their key."""
-    held = current.select(*keys, F.col("ingestion_timestamp").alias("_held"))
-    newer = F.col("_held").isNull() | (F.col("ingestion_timestamp") >= F.col("_held"))
-    return updates.join(held, list(keys), "left").filter(newer).select(updates.columns)
+def store_silver_alerts(tables: LayerTables, bronze: DataFrame, stage: DataFrame, as_of) -> DataFrame:
+    """Merge cleaned alerts: rows seen anew, and every route of alerts that are still open."""
+    silver = tables.read("silver_alerts")
+    if silver is not None:
+        opened = open_alert_ids(silver).withColumn("_open", F.lit(True))
+        held = silver.select("alert_id", F.col("route_id").alias("route"), F.col(NEWEST).alias("_held"))
+        known = bronze.join(held, ["alert_id", "route"], "left").join(opened, "alert_id", "left")
+        bronze = known.where(~F.col("_held").eqNullSafe(F.col(NEWEST)) | F.col("_open")).select(*bronze.columns)
+    return tables.merge("silver_alerts", layers.silver_alerts(bronze, stage, as_of))
 
 
-def _upsert(store: LayerStore, table: str, updates: DataFrame, keys) -> DataFrame:
-    """Apply net updates to a stored table (or start it) and write the new version."""
-    current = store.read(table)
-    merged = updates if current is None else upsert_by_key(current, _newest(current, updates, keys), keys)
-    return store.write(table, merged)
-
-
-def _stage_pull(pulls: DataFrame, as_of) -> int | None:
-    return L.pull_at_or_before(pulls, instant(as_of))
+def store_silver(tables: LayerTables, source: str, bronze: DataFrame) -> DataFrame:
+    """Merge the conformed rows of routes, ridership or weather that silver does not hold yet."""
+    name = f"silver_{source}"
+    conformed = getattr(layers, name)(bronze)
+    silver = tables.read(name)
+    if silver is not None:
+        held = silver.select(*KEYS[name], NEWEST)
+        conformed = conformed.join(held, held.columns, "left_anti").select(*conformed.columns)
+    return tables.merge(name, conformed)
 
 
 class RefreshPass:
-    """A refresh of every layer at one ``as_of`` against one store."""
-
-    def __init__(self, spark: SparkSession, landing_dir: str, store_root: str, as_of=None, station: str = S.HOME_STATION):
-        self.feeds = Feeds(spark, landing_dir)
-        self.store = LayerStore(spark, store_root)
-        self.as_of = self.feeds.resolve(as_of, S.FEED_ALERTS)
-        self.since = self.store.as_of
-        if self.since is not None and self.since > self.as_of:
-            raise ValueError(f"store is already refreshed to {self.since}, after {self.as_of}")
-        self.station = station
-        self._applied = self.store.read("applied_pulls")
-        feeds = (S.FEED_ALERTS, S.FEED_ROUTES, S.FEED_GATE_ENTRIES, S.FEED_OBSERVATIONS)
-        usable = [self.feeds.ok_pulls(f, self.as_of).select(F.lit(f).alias("feed"), "pull_id", "pulled_at") for f in feeds]
-        self._usable = self.store.write("applied_pulls", reduce(DataFrame.unionByName, usable))
-
-    def _new_pulls(self, feed: str) -> DataFrame:
-        """Usable pulls that no committed refresh has applied."""
-        pulls = self.feeds.ok_pulls(feed, self.as_of)
-        new = self._usable.filter(F.col("feed") == feed)
-        if self._applied is not None:
-            new = new.join(self._applied, ["feed", "pull_id"], "left_anti")
-        return pulls.join(new.select("pull_id"), "pull_id", "left_semi")
-
-    def _has_late_pull(self, feed: str) -> bool:
-        """Whether a new pull is older than the last refresh: its rows lie below silver's high-water mark."""
-        return self.since is not None and not self._new_pulls(feed).filter(F.col("pulled_at") <= instant(self.since)).isEmpty()
-
-    # ------------------------------------------------------------ alerts
+    """A refresh of every layer at one ``as_of`` in one set of tables."""
+
+    def __init__(self, feeds, tables: LayerTables, as_of, station: str = S.HOME_STATION):
+        self.feeds, self.tables, self.as_of, self.station = feeds, tables, as_of, station
+        names = (S.FEED_ALERTS, S.FEED_ROUTES, S.FEED_GATE_ENTRIES, S.FEED_OBSERVATIONS)
+        usable = [feeds.ok_pulls(f, as_of).select("pull_id", F.lit(f).alias("feed"), instant(as_of).alias("as_of")) for f in names]
+        self.new_pulls = reduce(DataFrame.unionByName, usable)
+        applied = tables.read("applied_pulls")
+        if applied is not None:
+            before = max_instant(applied, "as_of")
+            if before and before > as_of:
+                raise ValueError(f"the tables are already refreshed to {before}, after {as_of}")
+            self.new_pulls = self.new_pulls.join(applied, ["pull_id", "feed"], "left_anti")
+        self.new_pulls = self.new_pulls.checkpoint()
+
+    def new_pulls_of(self, feed: str) -> DataFrame:
+        """Usable pulls that no finished pass has applied, however old they are."""
+        new = self.new_pulls.where(F.col("feed") == feed)
+        return self.feeds.ok_pulls(feed, self.as_of).join(new, "pull_id", "left_semi")
+
     def alerts(self) -> DataFrame:
-        f, store, as_of = self.feeds, self.store, self.as_of
-        snapshots = f.table("alert_snapshots")
-        stage = store.write("stage_alerts", f.alert_stage(as_of))
-        new = alert_feed.flatten_alerts(snapshots, self._new_pulls(S.FEED_ALERTS))
-        updates = layers.bronze_alerts(new)
-        bronze = _upsert(store, "bronze_alerts", updates, ALERT_KEYS)
-        previous = store.read("silver_alerts")
-        if previous is None or self._has_late_pull(S.FEED_ALERTS):
-            silver = layers.silver_alerts(bronze, stage, as_of)
-        else:
-            redo = incremental.select_reprocess_rows(bronze, previous)
-            silver = upsert_by_key(previous, layers.silver_alerts(redo, stage, as_of), ["alert_id", "route_id"])
-        return store.write("silver_alerts", silver)
-
-    # ------------------------------------------------------------ routes
-    def routes(self) -> DataFrame:
-        f, store, as_of = self.feeds, self.store, self.as_of
-        by_pull = route_feed.routes_by_pull(f.table("route_records"), self._new_pulls(S.FEED_ROUTES))
-        stage_id = _stage_pull(f.ok_pulls(S.FEED_ROUTES), as_of)
-        if stage_id is not None:
-            stage_rows = route_feed.routes_by_pull(
-                f.table("route_records"), f.ok_pulls(S.FEED_ROUTES).filter(F.col("pull_id") == F.lit(stage_id))
-            )
-            store.write("stage_routes", route_feed.stage_rows(stage_rows))
-        bronze = _upsert(store, "bronze_routes", layers.bronze_routes(by_pull), ["route_id"])
-        return self._merge_silver(S.FEED_ROUTES, "silver_routes", layers.silver_routes(bronze), ["route_id"])
-
-    # ------------------------------------------------------------ ridership
-    def ridership(self) -> DataFrame:
-        f, store, as_of = self.feeds, self.store, self.as_of
-        by_pull = ridership_feed.daily_ridership_by_pull(
-            f.table("gate_entries"), self._new_pulls(S.FEED_GATE_ENTRIES)
-        )
-        landed = f.table("gate_entries").select("pull_id").distinct()
-        stage_id = _stage_pull(f.ok_pulls(S.FEED_GATE_ENTRIES, as_of).join(landed, "pull_id", "left_semi"), as_of)
-        if stage_id is not None:
-            stage_rows = ridership_feed.daily_ridership_by_pull(
-                f.table("gate_entries"), f.ok_pulls(S.FEED_GATE_ENTRIES).filter(F.col("pull_id") == F.lit(stage_id))
-            )
-            store.write("stage_ridership", ridership_feed.stage_rows(stage_rows))
-        updates = layers.bronze_ridership(by_pull).withColumn("service_month", F.trunc("service_date", "month"))
-        current = store.read("bronze_ridership")
-        if current is None:
-            changed = updates
-        else:
-            touched = updates.select("service_month").distinct()
-            in_touched = current.join(touched, "service_month", "left_semi")
-            changed = upsert_by_key(in_touched, _newest(in_touched, updates, RIDERSHIP_KEYS), RIDERSHIP_KEYS)
-        bronze = store.write_partitions("bronze_ridership", changed, "service_month").drop("service_month")
-        return self._merge_silver(S.FEED_GATE_ENTRIES, "silver_ridership", layers.silver_ridership(bronze), ["service_date", "route_name"])
-
-    # ------------------------------------------------------------ weather
-    def weather(self) -> DataFrame:
-        f, store, as_of = self.feeds, self.store, self.as_of
-        by_pull = weather_feed.daily_weather_by_pull(
-            f.table("weather_observations"), self._new_pulls(S.FEED_OBSERVATIONS)
-        )
-        latest = by_pull.agg(F.max_by("pull_id", F.struct("ingestion_timestamp", "pull_id"))).first()[0]
-        if latest is not None:
-            store.write("stage_weather", weather_feed.stage_rows(by_pull.filter(F.col("pull_id") == F.lit(latest))))
-        bronze = _upsert(store, "bronze_weather", layers.bronze_weather(by_pull), WEATHER_KEYS)
-        return self._merge_silver(S.FEED_OBSERVATIONS, "silver_weather", layers.silver_weather(bronze), ["observation_date", "station_id"])
-
-    # ------------------------------------------------------------ helpers
-    def _merge_silver(self, feed: str, table: str, conformed: DataFrame, keys) -> DataFrame:
-        """Merge the conformed rows ingested at or after the stored table's latest ingestion, or all after a late pull."""
-        previous = self.store.read(table)
-        if previous is None or self._has_late_pull(feed):
-            return self.store.write(table, conformed)
-        fresh = incremental.rows_since_high_water(conformed, previous)
-        return self.store.write(table, upsert_by_key(previous, fresh, keys, validate=False))
-
-    # ------------------------------------------------------------ run
+        stage = self.tables.replace("stage_alerts", self.feeds.alert_stage(self.as_of))
+        updates = layers.bronze_alerts(self.feeds.alert_flat(pulls=self.new_pulls_of(S.FEED_ALERTS)))
+        bronze = self.tables.merge("bronze_alerts", updates, newest=NEWEST)
+        return store_silver_alerts(self.tables, bronze, stage, self.as_of)
+
+    def daily(self, source: str, by_pull: DataFrame, stage: DataFrame | None) -> DataFrame:
+        """Stage, bronze and silver of routes, ridership or weather; without a usable pull the stage stays as it was."""
+        if stage is not None:
+            self.tables.replace(f"stage_{source}", stage)
+        bronze = self.tables.merge(f"bronze_{source}", getattr(layers, f"bronze_{source}")(by_pull), newest=NEWEST)
+        return store_silver(self.tables, source, bronze)
+
     def run(self) -> DataFrame:
+        f, as_of = self.feeds, self.as_of
         alerts = self.alerts()
-        routes = self.routes()
-        ridership = self.ridership()
-        weather = self.weather()
-        gold_alerts = self.store.write(GOLD_ALERTS_VIEW, layers.gold_rail_alerts(alerts, routes))
-        facts = layers.line_day_facts(ridership, alerts, weather, self.as_of, self.station)
-        facts = facts.withColumn("service_month", F.trunc("service_date", "month"))
-        stored = self.store.write_partitions(LINE_DAY_VIEW, facts, "service_month").drop("service_month")
-        self.store.commit(self.as_of)
-        gold_alerts.createOrReplaceTempView(GOLD_ALERTS_VIEW)
-        stored.createOrReplaceTempView(LINE_DAY_VIEW)
-        return stored.select(*layers.LINE_DAY_COLUMNS)
-
-
-def refresh_layers(spark: SparkSession, landing_dir: str, store_root: str, as_of=None, station: str = S.HOME_STATION) -> DataFrame:
-    """Run one refresh pass into ``store_root`` and return the stored line-day facts."""
-    return RefreshPass(spark, landing_dir, store_root, to_utc(as_of) if as_of is not None else None, station).run()
+        routes = self.daily("routes", f.route_by_pull(pulls=self.new_pulls_of(S.FEED_ROUTES)), f.route_stage(as_of))
+        ridership = self.daily(
+            "ridership", f.ridership_by_pull(pulls=self.new_pulls_of(S.FEED_GATE_ENTRIES)), f.ridership_stage(as_of)
+        )
+        weather = self.daily("weather", f.weather_by_pull(pulls=self.new_pulls_of(S.FEED_OBSERVATIONS)), f.weather_stage(as_of))
+        self.tables.publish("gold_rail_alerts", layers.gold_rail_alerts(alerts, routes))
+        facts = self.tables.publish("line_day_facts", layers.line_day_facts(ridership, alerts, weather, as_of, self.station))
+        # Last, so that a pass that stopped before is repeated whole.
+        self.tables.append("applied_pulls", self.new_pulls)
+        return facts

@@ -86,9 +86,9 @@ def median_alert_duration(spark: SparkSession, landing_dir: str, as_of=None) ->
 
 
 def data_freshness(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
-    """Latest ingestion and data date of each silver source."""
+    """Latest ingestion and data date of each silver source, by default as of the newest successful pull of any feed."""
     f = Feeds(spark, landing_dir, alert_texts=False)
-    as_of = f.resolve(as_of, S.FEED_ALERTS)
+    as_of = f.resolve(as_of, "")
     return M.data_freshness(f.alert_silver(as_of), f.route_silver(as_of), f.ridership_silver(as_of), f.weather_silver(as_of))
 
 

@@ -9,6 +9,7 @@ rows of any other pull are quarantined, never loaded.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,25 @@ from pyspark.sql import functions as F
 from railpulse.operators.sizing import bounded_broadcast
 from railpulse.settings import BROADCAST_ROW_LIMIT
 
+# The landed layout of each table. Reads never infer it: a file that lacks a field gives
+# NULLs, and fields that a feed adds are left out until they are listed here.
+_ENTRY = "pull_id bigint, pulled_at timestamp, page_no int, pos int"
+_MEASURE = "struct<value: double, unitCode: string>"
+LANDED_SCHEMAS = {
+    "feed_pulls": "pull_id bigint, feed string, pulled_at timestamp, landed_at timestamp, http_status int, error string",
+    "alert_snapshots": f"""{_ENTRY}, id string, attributes struct<
+        informed_entity: array<struct<route: string, route_type: bigint, stop: string>>,
+        active_period: array<struct<start: string, end: string>>,
+        duration_certainty: string, header: string, description: string, cause: string, effect: string,
+        severity: bigint, created_at: string, updated_at: string>""",
+    "route_records": f"""{_ENTRY}, id string, attributes struct<
+        long_name: string, short_name: string, type: bigint, color: string, text_color: string, description: string,
+        direction_destinations: array<string>, direction_names: array<string>, sort_order: bigint>""",
+    "gate_entries": f"{_ENTRY}, attributes string",
+    "weather_observations": f"""{_ENTRY}, station_id string, properties struct<
+        timestamp: string, temperature: {_MEASURE}, windSpeed: {_MEASURE}, precipitationLastHour: {_MEASURE},
+        relativeHumidity: {_MEASURE}, visibility: {_MEASURE}>""",
+}
 FEED_TABLES = ("alert_snapshots", "route_records", "gate_entries", "weather_observations")
 
 
@@ -28,7 +48,7 @@ class Landing:
         self._small_log: bool | None = None
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(LANDED_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     @property
     def pulls(self) -> DataFrame:
@@ -89,17 +109,13 @@ def pull_at_or_before(pulls: DataFrame, as_of) -> int | None:
 
 def quarantined_rows(landing: Landing, table: str) -> DataFrame:
     """Rows of ``table`` that belong to rejected pulls, kept apart from the loaded data."""
-    return only_pulls(landing.table(table), rejected_pulls(landing.pulls))
+    return only_pulls(landing.table(table), rejected_pulls(landing.pulls), landing.pull_log_is_small)
 
 
-def rejected_feed_pulls(landing: Landing) -> DataFrame:
+def count_quarantined(rejected: DataFrame, quarantined: list[DataFrame]) -> DataFrame:
     """Every rejected pull with its reason and how many rows it landed anyway (repeats included)."""
-    rejected = rejected_pulls(landing.pulls)
-    landed = None
-    for name in FEED_TABLES:
-        ids = landing.table(name).select("pull_id")
-        landed = ids if landed is None else landed.unionByName(ids)
-    counts = only_pulls(landed, rejected, landing.pull_log_is_small).groupBy("pull_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    landed = reduce(DataFrame.unionByName, [rows.select("pull_id") for rows in quarantined])
+    counts = landed.groupBy("pull_id").agg(F.count(F.lit(1)).alias("landed_rows"))
     return (
         rejected.join(counts, "pull_id", "left")
         .select(
@@ -107,3 +123,17 @@ def rejected_feed_pulls(landing: Landing) -> DataFrame:
             F.coalesce(F.col("landed_rows"), F.lit(0).cast("bigint")).alias("landed_rows"),
         )
     )
+
+
+def read_feed_pages(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Landed JSON lines of a feed under its fixed layout, and the malformed records set apart.
+
+    A record is malformed if it is no JSON object or holds a value of another type than
+    the layout says; its text is kept whole in the second result's ``record``.
+    """
+    schema = LANDED_SCHEMAS[table]
+    parsed = spark.read.text(path).select(
+        F.from_json("value", f"{schema}, malformed string", {"columnNameOfCorruptRecord": "malformed"}).alias("r"), "value"
+    )
+    sound = parsed.where("r.malformed IS NULL").select("r.*").drop("malformed")
+    return sound, parsed.where("r.malformed IS NOT NULL").select(F.col("value").alias("record"))

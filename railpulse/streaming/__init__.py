@@ -1,8 +1,5 @@
 """Structured Streaming jobs driven by the pull log.
 
-Each landed pull appends one row to the pull log once its rows are in the
-landing area, so the log stream is the completion signal: a micro-batch
-handles the pulls whose log rows it received, looking their rows up in the
-landing area. State lives in a layer store under the checkpoint folder, and
-every batch is a keyed, idempotent update, so a replayed batch is harmless.
+State lives in ordinary tables in the folder a job is given, and every batch is a keyed,
+idempotent update of them, so a job may stop anywhere and a replayed batch is harmless.
 """

@@ -117,10 +117,10 @@ def test_snapshot_replay(spark, replay_landing, at, x_end, y_end):
 def test_incremental_refresh_replays_to_the_same_state(spark, replay_landing, tmp_path):
     store = str(tmp_path / "store")
     for at, _, _ in REPLAY:
-        jobs.refresh_layers(spark, replay_landing, as_of=ts(at), store_root=store)
-    from railpulse.plans.store import LayerStore
+        jobs.refresh_layers(spark, replay_landing, as_of=ts(at), store=store)
+    from railpulse.plans.tables import LayerTables
 
-    stored = LayerStore(spark, store).read("silver_alerts")
+    stored = LayerTables(spark, store).read("silver_alerts")
     direct = jobs.silver_alerts(spark, replay_landing, as_of=ts(REPLAY[-1][0]))
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
 

@@ -142,3 +142,22 @@ def test_daily_weather(spark, feeds):
     assert r["avg_wind_speed_mph"] is None and r["avg_humidity_percent"] is None and r["min_visibility_miles"] is None
     hourly = jobs.first_observation_per_hour(spark, feeds).collect()
     assert sorted(h["temperature_f"] for h in hourly) == [50.0, 68.0, 99.0 * 9 / 5 + 32]
+
+
+def test_landed_json_is_read_under_a_fixed_layout(spark, tmp_path):
+    """Made-up records: one as expected, one with a field more and one less, two malformed."""
+    from railpulse.sources.landing import Landing, read_feed_pages
+
+    lines = [
+        '{"pull_id": 1, "page_no": 0, "pos": 0, "id": "5", "attributes": {"header": "h", "severity": 3}}',
+        '{"pull_id": 1, "page_no": 0, "pos": 1, "extra": [1], "attributes": {"banner": "new"}}',
+        '{"pull_id": 1, "page_no": "first", "pos": 2}',
+        "<html>busy</html>",
+    ]
+    (tmp_path / "page.json").write_text("\n".join(lines))
+    sound, malformed = read_feed_pages(spark, str(tmp_path / "page.json"), "alert_snapshots")
+    assert [(r.pos, r.id, r.attributes.header) for r in sound.orderBy("pos").collect()] == [(0, "5", "h"), (1, None, None)]
+    assert {r.record for r in malformed.collect()} == set(lines[2:])
+    sound.drop("page_no").withColumn("extra", sound.pos).write.parquet(str(tmp_path / "alert_snapshots.parquet"))
+    again = Landing(spark, str(tmp_path)).table("alert_snapshots")
+    assert again.columns == sound.columns and again.where("page_no IS NULL").count() == 2

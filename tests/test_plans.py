@@ -15,10 +15,15 @@ def folder():
     return f"{data_root()}/sf0.001"
 
 
+def line_day_facts(spark, folder):
+    """The facts before they are stored."""
+    feeds = jobs.Feeds(spark, folder, alert_texts=False)
+    return feeds.facts(feeds.resolve(None))
+
+
 @pytest.mark.parametrize(
     "make",
-    [jobs.line_day_facts, jobs.silver_alerts, jobs.stage_ridership, jobs.kpi_history, reports.cause_share_by_route,
-     jobs.alert_lifecycle_events, jobs.join_active_intervals],
+    [line_day_facts, reports.cause_share_by_route, jobs.kpi_history, jobs.alert_lifecycle_events, jobs.join_active_intervals],
 )
 def test_no_python_in_plans(spark, folder, make):
     text = plan(make(spark, folder))
@@ -27,12 +32,13 @@ def test_no_python_in_plans(spark, folder, make):
 
 
 def test_pull_filter_reaches_scan(spark, folder):
-    text = plan(jobs.stage_alerts(spark, folder))
+    feeds = jobs.Feeds(spark, folder)
+    text = plan(feeds.alert_stage(feeds.resolve(None)))
     assert "PushedFilters: [IsNotNull(pull_id), EqualTo(pull_id" in text or "EqualTo(pull_id" in text
 
 
 def test_scan_reads_only_needed_columns(spark, folder):
-    text = plan(jobs.rejected_feed_pulls(spark, folder))
+    text = plan(jobs.Feeds(spark, folder).table("gate_entries").select("pull_id").distinct())
     assert "ReadSchema: struct<pull_id:bigint>" in text
 
 
@@ -50,3 +56,11 @@ def test_alert_counts_read_no_texts(spark, folder, query):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     schemas = [s.split("\n")[0] for s in text.split("ReadSchema: ") if "informed_entity" in s.split("\n")[0]]
     assert schemas and not any("header:" in s or "description:" in s for s in schemas)
+
+
+@pytest.mark.parametrize("query", [line_day_facts, reports.trailing_ridership, reports.temperature_trend, jobs.line_alert_counts])
+def test_gate_entries_are_read_once(spark, folder, query):
+    df = query(spark, folder)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("gate_entries.parquet") == 1
