@@ -71,7 +71,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Every place where a document repeats a passage of another document.
 
-    ``docs`` needs a unique long ``doc_id`` and ``text``; other columns are ignored.
+    ``docs`` needs a unique long ``doc_id`` and ``text``; other columns are ignored,
+    and rows without ``doc_id`` take no part.
     Returns ``doc_id, start, end, first_doc_id, kept``: byte places in the UTF-8 text,
     the smallest document that holds each chunk of the passage, and whether this document is
     that one, so that dropping the other places leaves every chunk in its first document.
@@ -82,7 +83,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     alone do not count. Null and empty texts have no passages.
     """
     chunks = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
             _chunks, "doc_id long, number int, end int, length int, digest long, last boolean"
         )
     )

@@ -22,10 +22,15 @@ FITTED_VECTORS = 20_000
 VECTORS_PER_CELL = 1000
 MOST_CELLS = 1000
 BLOCK = 1000
-# How much nearer (along the line between two centres) its home may be for a vector to
-# visit a cell. Two unit vectors of cosine 0.95 lie 0.32 apart; in 64 dimensions about
-# 0.04 of that falls on any one line, so this allows for four times as much.
-MARGIN = 0.16
+
+def visiting_margin(cosine: float) -> float:
+    """How much nearer, along the line between two centres, its home may be for a vector to visit a cell.
+
+    Linked unit vectors lie at most ``sqrt(2 - 2 * cosine)`` apart. If their homes
+    differ, the border between the two cells cuts that distance, so one of them is within
+    half of it from the border and visits the other: no pair is lost.
+    """
+    return (2 - 2 * cosine) ** 0.5 / 2 + 1e-9
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,27 +60,30 @@ def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndarr
     return centres
 
 
-def _placed(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _placed(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray], margin: float) -> Iterator[pa.RecordBatch]:
     """A row for a vector's home cell and for each cell that it visits."""
     for batch in batches:
-        out: dict[str, list] = {"length": [], "cell": [], "home": [], "vec_id": [], "unit": []}
+        out: dict[str, list] = {"length": [], "cell": [], "home": [], "visits": [], "vec_id": [], "unit": []}
         for vec_id, raw in zip(batch.column("vec_id").to_pylist(), batch.column("unit").to_pylist(), strict=True):
             unit = np.frombuffer(raw)
             own = centres.get(len(unit), unit[None, :])
             near = own @ unit
             home = int(near.argmax())
             apart = np.linalg.norm(own - own[home], axis=1)
-            for cell in np.flatnonzero(near[home] - near <= MARGIN * apart).tolist():
-                for column, value in zip(out.values(), (len(unit), cell, cell == home, vec_id, raw), strict=True):
+            visits = np.flatnonzero(near[home] - near <= margin * apart).tolist()
+            for cell in visits:
+                for column, value in zip(out.values(), (len(unit), cell, home, visits, vec_id, raw), strict=True):
                     column.append(value)
-        types = {"length": pa.int32(), "cell": pa.int32(), "home": pa.bool_(), "vec_id": pa.int64(), "unit": pa.binary()}
+        types = {"length": pa.int32(), "cell": pa.int32(), "home": pa.int32(), "visits": pa.list_(pa.int32()),
+                 "vec_id": pa.int64(), "unit": pa.binary()}
         yield pa.RecordBatch.from_pydict({c: pa.array(v, types[c]) for c, v in out.items()})
 
 
 def _linked(table: pa.Table, cosine: float) -> pa.Table:
     """Links between the visitors and the residents of one pair of blocks.
 
-    Each visitor gets the number of other residents it links to; every linked vector
+    A visitor counts the residents it links to. A resident counts a visitor only where it
+    does not visit that one's home itself, as it would count it there. Every linked vector
     names the smallest vector that it reaches inside the two blocks.
     """
     at_home = table["resident"].to_numpy()
@@ -85,6 +93,12 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
     near = (units[~at_home] @ units[at_home].T >= cosine) & (guests[:, None] != residents[None, :])
     count = near.sum(axis=1)
     x, y = np.nonzero(near)
+    visits = [cells for cells, here in zip(table["visits"].to_pylist(), at_home, strict=True) if here]
+    cells = np.concatenate([np.zeros(0, np.int64), *visits]).astype(np.int64)
+    met_at_home = np.repeat(np.arange(len(visits)), [len(v) for v in visits]) * MOST_CELLS + cells
+    homes = table["home"].to_numpy()[~at_home].astype(np.int64)
+    unmet = ~np.isin(y * MOST_CELLS + homes[x], met_at_home)
+    met_here = np.bincount(y[unmet], minlength=len(residents))
     low, other = guests.copy(), residents.copy()
     while len(x):
         before = low.sum(dtype=np.float64) + other.sum(dtype=np.float64)
@@ -95,7 +109,7 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
     met = near.any(axis=0)
     return pa.table({
         "vec_id": np.concatenate((guests[count > 0], residents[met])),
-        "n": np.concatenate((count[count > 0], np.zeros(int(met.sum()), np.int64))),
+        "n": np.concatenate((count[count > 0], met_here[met])),
         "reached": np.concatenate((low[count > 0], other[met])),
     })
 
@@ -103,14 +117,15 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``cosine``.
 
-    ``vectors`` needs a unique ``vec_id`` and ``embedding``; other columns are ignored.
+    ``vectors`` needs a unique ``vec_id`` and ``embedding``; other columns are ignored,
+    and so are rows without ``vec_id``.
     Returns per vector ``vec_id, n_links, component_id`` (the smallest ``vec_id``
     reachable by links, itself included) and ``kept`` (whether it represents its
-    group). No pair below the cosine is linked; a pair above it is missed only where
-    neither vector visits the other's cell. Null and zero vectors, and those with null
+    group). Exactly the pairs of at least the cosine are linked, and each counts
+    once for both of its vectors. Null and zero vectors, and those with null
     or non-finite components, link with nothing; vectors link only within one length.
     """
-    ids = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    ids = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "embedding")
     units = stored(ids.mapInArrow(_units, "vec_id long, unit binary"))
     step = max(1, units.count() // FITTED_VECTORS)
     sample = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(step)) == 0).select("unit").toArrow()["unit"].to_pylist()
@@ -119,10 +134,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
         same = np.array([np.frombuffer(u) for u in sample if len(u) == length])
         centres[length // 8] = spherical_kmeans(same, min(MOST_CELLS, 1 + len(same) * step // VECTORS_PER_CELL))
     placed = stored(
-        units.mapInArrow(lambda b: _placed(b, centres), "length int, cell int, home boolean, vec_id long, unit binary")
+        units.mapInArrow(
+            lambda b: _placed(b, centres, visiting_margin(cosine)),
+            "length int, cell int, home int, visits array<int>, vec_id long, unit binary",
+        )
     )
     sizes = placed.groupBy("length", "cell").agg(
-        F.ceil(F.count_if("home") / BLOCK).alias("resident_blocks"), F.ceil(F.count("*") / BLOCK).alias("guest_blocks")
+        F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK).alias("resident_blocks"), F.ceil(F.count("*") / BLOCK).alias("guest_blocks")
     )
     rows = placed.join(F.broadcast(sizes), ["length", "cell"])
 
@@ -130,13 +148,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
         """Each row once for every block of the other side."""
         own, other = ("resident", "guest") if resident else ("guest", "resident")
         return role.where(F.col("resident_blocks") > 0).select(
-            "length", "cell", "vec_id", "unit", F.lit(resident).alias("resident"),
+            "length", "cell", "home", "visits", "vec_id", "unit", F.lit(resident).alias("resident"),
             F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
 
     links = stored(
-        dealt(rows.where("home"), True)
+        dealt(rows.where("home = cell"), True)
         .unionByName(dealt(rows, False))
         .groupBy("length", "cell", "resident_block", "guest_block")
         .applyInArrow(lambda table: _linked(table, cosine), "vec_id long, n long, reached long")

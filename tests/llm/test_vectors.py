@@ -1,8 +1,11 @@
 """Vector search and vector groups against brute force."""
 
 import math
+from fractions import Fraction
+from operator import mul
 
 import numpy as np
+import pytest
 
 from railpulse.llm.vector_dedup import near_duplicate_vectors
 from railpulse.llm.vector_search import nearest_vectors
@@ -52,3 +55,28 @@ def test_groups_equal_brute_force(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(vectors).collect()}
     assert got == expected
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_large_components_give_exact_scores(spark):
+    rows = [(i * 10, [20_000.0 + i, 30_000.5 - 3 * i, 0.25]) for i in range(25)]
+    rows += [(7, [3e9, -1.0, 0.0]), (8, [1e300, 0.0, 0.0]), (9, [0.001, 0.002, -0.5]), (None, [1.0, 1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(Fraction(x) * 1024) for x in v] for i, v in rows if i is not None}
+    found = {}
+    for r in sorted(nearest_vectors(vectors, vectors.where("vec_id % 100 = 0")).collect()):
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for query in (0, 100, 200):
+        scores = [(-min(sum(map(mul, whole[query], v)), 2**63 - 1), i) for i, v in whole.items() if i != query]
+        assert found[query] == [(i, -s) for s, i in sorted(scores)[:10]]
+
+
+@pytest.mark.parametrize("cosine", [0.95, 0.9])
+def test_every_link_counts_at_both_ends(spark, cosine):
+    rng = np.random.default_rng(8)
+    units = rng.normal(size=(4500, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([*enumerate(units.tolist()), (None, [1.0] * 8)], "vec_id long, embedding array<double>")
+    expected = (units @ units.T >= cosine).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors, cosine).collect()}
+    assert expected.sum() > 500
+    assert found == dict(enumerate(expected.tolist()))
