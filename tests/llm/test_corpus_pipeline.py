@@ -30,3 +30,17 @@ def test_odd_documents(spark):
             assert stage(spark, table, "").count() <= 20
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, kept, "").collect()] == [4]
+
+
+def test_no_row_is_lost_without_labels_or_clear_ids(spark):
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [(None, "one of a kind, without an id"), (None, long), (7, "seven says this"), (7, "and seven says that"),
+            (7, "and seven says that"), (8, long + " more"), (9, "nine stands alone"), (10, "12345"), (11, None)]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.count() == 7
+    kept = sorted((r.text for r in corpus_pipeline.keep_one_of_each_group(spark, known, "").collect()))
+    assert [t for t in kept if not t.startswith("word0")] == [
+        "and seven says that", "nine stands alone", "one of a kind, without an id", "seven says this"
+    ]
+    assert len(kept) == 5
