@@ -24,16 +24,41 @@ LEAST_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text, without letters or unlike every labelled language."""
+    """Drop documents without text, without letters or unlike every labelled language.
+
+    Where no document is labelled there is nothing to compare with, and all that have a letter stay.
+    """
+    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, learn_profiles(docs))
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.select(docs.columns)
 
 
+def with_distinct_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``: the ``doc_id`` where it is one of its kind, else a number below all of them.
+
+    Rows that lack an id or share one are few; they are written once, so that their numbers hold.
+    """
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL").select("doc_id")
+    named = docs.withColumn("row_id", F.col("doc_id"))
+    if counts.isEmpty():
+        return named
+    least = docs.agg(F.coalesce(F.least(F.min("doc_id"), F.lit(0)), F.lit(0))).first()[0]
+    same = docs["doc_id"].eqNullSafe(counts["doc_id"])
+    unclear = docs.join(counts, same, "left_semi").withColumn("row_id", least - 1 - F.monotonically_increasing_id())
+    return named.join(counts, same, "left_anti").unionByName(stored(unclear))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies (five words, similarity 0.8)."""
-    groups = near_duplicate_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near copies (five words, similarity 0.8).
+
+    Each row counts by itself, also where its ``doc_id`` is NULL or repeated.
+    """
+    rows = with_distinct_ids(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row_id").alias("doc_id"), "text"), width=5, percent=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
