@@ -49,6 +49,23 @@ NOTICES = {
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal.", "Licensed under CC0 1.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 } | _creative_commons()
+# The titles that open the licences' own files, by SPDX identifier.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+}
+# The first lines of a text, up to an empty one: in a licence's own file, its title.
+OPENING = r"^\s*(\S.*(?:\R.*\S.*){1,3})"
+LEAST_TITLE_COSINE = 0.8
 # A line is a notice only if it has one of these words, which every template has.
 MARKERS = r"(?i)licen[cs]e|permission|redistribution|public domain|all rights reserved|\bcc0|\bcc[ -]by\b"
 # Of these lines, the ones that state terms of use, whether or not a template is close.
@@ -71,7 +88,8 @@ def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
 
     ``files`` needs a unique ``doc_id``, ``path`` (parts separated by ``/``) and
     ``text``; other columns are ignored. All lines of a whole text are searched for
-    notices. Returns one row per file: ``doc_id, path, license, score, origin``. With
+    notices. A text that opens with the title of a licence is that licence, whatever
+    others it mentions further on. Returns one row per file: ``doc_id, path, license, score, origin``. With
     a notice of its own, ``origin`` is ``own``, and ``score`` the cosine to the closest
     template; otherwise ``inherited`` from the licence file in its directory or the
     nearest one above; otherwise all three are null. They are null too for a file that
@@ -109,13 +127,17 @@ def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 def _own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``doc_id, license, score`` of files that state terms; null where no template is close enough."""
+    opening = F.struct(F.lit(True).alias("opens"), F.regexp_extract("text", OPENING, 1).alias("line"))
+    body = F.transform(F.array_distinct(F.split("text", r"\R")), lambda line: F.struct(F.lit(False).alias("opens"), line.alias("line")))
     lines = stored(
         files.where(F.col("text").rlike(MARKERS))
-        .select("doc_id", F.explode(F.array_distinct(F.split("text", r"\R"))).alias("line"))
+        .select("doc_id", F.explode(F.concat(F.array(opening), body)).alias("found"))
+        .select("doc_id", "found.*")
         .where(F.col("line").rlike(MARKERS))
     )
     distinct = lines.groupBy("line").agg(F.count("*").alias("n"))
     rows = [(name, number, text) for name, texts in NOTICES.items() for number, text in enumerate(texts)]
+    rows += [(name, -1, text) for name, text in TITLES.items()]
     templates = spark.createDataFrame(rows, "license string, number int, notice string")
     terms = distinct.select("line", "n", F.explode(_terms(F.col("line"))).alias("term"))
     template_terms = templates.select("license", "number", F.explode(_terms(F.col("notice"))).alias("term"))
@@ -148,11 +170,14 @@ def _own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
         .withColumn("score", F.round(F.col("product") / F.col("line_norm") / F.col("template_norm"), 6))
         .where(F.col("score") >= LEAST_COSINE)
         .groupBy("line")
-        .agg(F.min(F.struct((-F.col("score")).alias("away"), "license")).alias("best"))
+        .agg(F.min(F.struct((-F.col("score")).alias("away"), "license", "number")).alias("best"))
     )
+    # An opening counts as a title or not at all: its lines are also looked at one by one.
+    titled = (F.col("best.number") == -1) & (F.col("best.away") <= -LEAST_TITLE_COSINE)
+    ranked = F.struct(~F.col("opens"), "best.away", "best.license")
     return (
         lines.join(closest, "line", "left")
-        .where(F.col("best").isNotNull() | F.col("line").rlike(STATED))
-        .groupBy("doc_id").agg(F.min("best").alias("best"))
+        .where(F.when(F.col("opens"), titled).otherwise(F.col("best").isNotNull() | F.col("line").rlike(STATED)))
+        .groupBy("doc_id").agg(F.min(F.when(F.col("best").isNotNull(), ranked)).alias("best"))
         .select("doc_id", F.col("best.license").alias("license"), (-F.col("best.away")).alias("score"))
     )

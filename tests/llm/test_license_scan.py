@@ -49,3 +49,20 @@ def test_short_forms_and_unrecognised_notices(spark):
         1: ("MIT", "own"), 2: ("CC-BY-NC-4.0", "own"), 3: ("CC-BY-NC-SA-3.0", "own"), 4: (None, None),
         5: (None, None), 6: ("MIT", "inherited"), 7: (None, None), 8: (None, None),
     }
+
+
+def test_licence_files_are_known_by_their_titles(spark):
+    """Openings as in the licences' own files, above text that names other licences."""
+    others = "\n\nUse with the GNU Affero General Public License, version 3.\nGNU Lesser General Public License\n"
+    files = {
+        "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991",
+        "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\r\n                       Version 3, 29 June 2007",
+        "LGPL-2.1": "\n                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999",
+        "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==================================",
+        "Apache-2.0": "\n                                 Apache License\n                           Version 2.0, January 2004\n"
+        "                        http://www.apache.org/licenses/",
+    }
+    rows = [(i, f"{i}/LICENSE", text + others) for i, text in enumerate(files.values())]
+    found = scan_licences(spark, spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert {r.doc_id: r.license for r in found.collect()} == dict(enumerate(files))
