@@ -66,6 +66,8 @@ TITLES = {
 # The first lines of a text, up to an empty one: in a licence's own file, its title.
 OPENING = r"^\s*(\S.*(?:\R.*\S.*){1,3})"
 LEAST_TITLE_COSINE = 0.8
+# With more text around it than this, a title is too small a part to reach that cosine.
+LONGEST_OPENING = 400
 # A line is a notice only if it has one of these words, which every template has.
 MARKERS = r"(?i)licen[cs]e|permission|redistribution|public domain|all rights reserved|\bcc0|\bcc[ -]by\b"
 # Of these lines, the ones that state terms of use, whether or not a template is close.
@@ -133,7 +135,7 @@ def _own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
         files.where(F.col("text").rlike(MARKERS))
         .select("doc_id", F.explode(F.concat(F.array(opening), body)).alias("found"))
         .select("doc_id", "found.*")
-        .where(F.col("line").rlike(MARKERS))
+        .where(F.when(F.col("opens"), F.length("line") <= LONGEST_OPENING).otherwise(True) & F.col("line").rlike(MARKERS))
     )
     distinct = lines.groupBy("line").agg(F.count("*").alias("n"))
     rows = [(name, number, text) for name, texts in NOTICES.items() for number, text in enumerate(texts)]
