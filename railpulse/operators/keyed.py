@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,18 @@ def validate_update_keys(updates: DataFrame, keys: Sequence[str]) -> None:
         raise KeyValidationError(f"update batch repeats a key in {keys}")
 
 
+def with_checked_keys(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``updates`` as they are, but reading them fails if a key is NULL or occurs twice.
+
+    For a first load, which would otherwise be computed once more just to validate it.
+    Rows that come from an aggregate on the same keys are not shuffled again.
+    """
+    has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+    problem = F.raise_error(F.lit(f"update batch has a NULL or repeated key in {list(keys)}")).cast("boolean")
+    return updates.withColumn("_sound", F.when(has_null | repeated, problem).otherwise(True)).where("_sound").drop("_sound")
+
+
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str], validate: bool = True) -> DataFrame:
     """Replace target rows whose key is in ``updates``, insert new keys, keep the rest.
 

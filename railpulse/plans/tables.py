@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators.keyed import first_per_key, sync_columns, upsert_by_key, validate_update_keys
+from railpulse.operators.keyed import first_per_key, sync_columns, upsert_by_key, validate_update_keys, with_checked_keys
 from railpulse.session import checkpoint_root
 
 PART = "part"
@@ -106,16 +106,16 @@ class LayerTables:
     def merge(self, name: str, updates: DataFrame, newest: str | None = None) -> DataFrame:
         """Upsert ``updates`` by the table's key and return the whole table.
 
-        NULL and repeated keys are rejected before anything is written. With ``newest``,
+        NULL and repeated keys are rejected and leave the table as it was. With ``newest``,
         an update older than the stored row by that column is ignored, so pulls may be
         applied in any order. Updates equal to the stored rows rewrite nothing.
         """
         keys = list(KEYS[name])
+        if self._stored(name) is None:
+            return self.rewrite(name, with_checked_keys(updates, keys))
         updates = updates.checkpoint()  # read several times below
         validate_update_keys(updates, keys)
         held = self.beside(name, updates)
-        if held is None:
-            return self.rewrite(name, updates)
         held = sync_columns(held, updates.schema)
         values = F.struct(*[c for c in updates.columns if c not in keys])
         compared = updates.withColumn("_new", values).join(held.select(*keys, values.alias("_old")), keys, "left")

@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from landing import LandingBuilder, alert, ts
-from railpulse.plans import jobs
 from railpulse.operators.keyed import KeyValidationError
+from railpulse.plans import jobs
 from railpulse.plans.refresh import RefreshPass
 from railpulse.plans.tables import LayerTables
 
@@ -73,6 +74,10 @@ def test_merge_rewrites_only_partitions_with_changes(spark, tmp_path):
     for bad in ([new[0], new[0]], [(None, "Red Line", 1.0, ts("2024-07-01"))]):
         with pytest.raises(KeyValidationError):
             tables.merge("bronze_ridership", spark.createDataFrame(bad, schema))
+        fresh = LayerTables(spark, str(tmp_path / "fresh"))
+        with pytest.raises(PySparkException, match="NULL or repeated key"):
+            fresh.merge("bronze_ridership", spark.createDataFrame(bad, schema))
+        assert fresh.read("bronze_ridership") is None
 
 
 def test_gold_views_are_published(spark, landing, tmp_path):
