@@ -40,12 +40,6 @@ ALERT_KEYS = ("alert_id", "route")
 STAGE_ALERT_COLUMNS = tuple(f.name for f in STAGE_ALERTS_SCHEMA.fields)
 
 
-def service_alert_filter(routes: Sequence[str] = RAPID_TRANSIT_ROUTES, excluded_effects: Sequence[str] = EXCLUDED_EFFECTS):
-    """Entity route among ``routes`` and effect not excluded; a NULL effect is kept."""
-    effect = F.col("attributes.effect")
-    return F.col("entity.route").isin(*routes) & (effect.isNull() | ~effect.isin(*excluded_effects))
-
-
 def flatten_alerts(
     snapshots: DataFrame,
     pulls: DataFrame,
