@@ -31,37 +31,38 @@ WEEKS_AROUND = 8
 LEAST_COMPARED = 8
 
 
-def alert_time_to_close(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
-    """Per cause, how long alerts stayed in the feed: median and 90th percentile of closed presences.
+def feed_presences(f: Feeds, as_of, *further: Column) -> DataFrame:
+    """Runs of consecutive successful snapshots that hold an alert and route, one row per run.
 
-    A presence is a run of consecutive successful snapshots that hold an alert and route;
-    it closes the grace time after the last of them. Stated end times play no part.
+    ``open`` runs reach the newest snapshot; the others close the grace time after their last
+    one, and ``minutes`` is how long they stayed (NULL while open). ``further`` aggregates may
+    order a run's rows by ``idx``. Stated end times play no part.
     """
-    f = Feeds(spark, landing_dir, alert_texts=False)
-    as_of = f.resolve(as_of, S.FEED_ALERTS)
     snapshots = number_snapshots(f.ok_pulls(S.FEED_ALERTS, as_of))
     newest = snapshots.agg(F.max("idx").alias("newest"))
-    seen = f.alert_flat(as_of).select(*ALERT_KEYS, "pull_id", "cause").join(snapshots, "pull_id")
+    seen = f.alert_flat(as_of).select(*ALERT_KEYS, "pull_id", "cause", "active_period_end").join(snapshots, "pull_id")
     # Consecutive snapshots keep the same distance to the row number; a key has one row a snapshot at most.
     run = F.col("idx") - F.row_number().over(Window.partitionBy(*ALERT_KEYS).orderBy("idx"))
-    closed = (
+    runs = (
         seen.withColumn("run", run)
         .groupBy(*ALERT_KEYS, "run")
-        .agg(
-            F.min("pulled_at").alias("first_seen"),
-            F.max("pulled_at").alias("last_seen"),
-            F.max("idx").alias("last_idx"),
-            F.max_by("cause", "idx").alias("cause"),
-        )
+        .agg(F.min("pulled_at").alias("first_seen"), F.max("pulled_at").alias("last_seen"), F.max("idx").alias("last_idx"), *further)
         .crossJoin(F.broadcast(newest))
-        .where("last_idx < newest and cause is not null")
+        .withColumn("open", F.col("last_idx") == F.col("newest"))
     )
     end = F.col("last_seen") + F.make_dt_interval(mins=F.lit(S.GRACE_MINUTES))
-    minutes = whole_minutes_between("first_seen", end)
+    return runs.withColumn("minutes", F.when(~F.col("open"), whole_minutes_between("first_seen", end))).drop("last_idx", "newest")
+
+
+def alert_time_to_close(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+    """Per cause, how long alerts stayed in the feed: median and 90th percentile of closed presences."""
+    f = Feeds(spark, landing_dir, alert_texts=False)
+    runs = feed_presences(f, f.resolve(as_of, S.FEED_ALERTS), F.max_by("cause", "idx").alias("cause"))
+    closed = runs.where("not open and cause is not null")
     return closed.groupBy(humanize_code("cause").alias("alert_cause")).agg(
         F.count("*").alias("closed_episodes"),
-        F.percentile(minutes, 0.5).alias("median_minutes"),
-        F.percentile(minutes, 0.9).alias("p90_minutes"),
+        F.percentile("minutes", 0.5).alias("median_minutes"),
+        F.percentile("minutes", 0.9).alias("p90_minutes"),
     )
 
 
