@@ -82,6 +82,7 @@ def pairs_in_force(
     output, and the join key spreads evenly over days rather than piling all
     of a group into one task.
     """
+    days = days.checkpoint()  # a few rows per calendar day, read for their span and for the join
     span = days.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
     clipped = (
         intervals.crossJoin(F.broadcast(span))

@@ -11,7 +11,6 @@ from railpulse import settings as S
 from railpulse.plans.clock import instant, max_instant
 from railpulse.plans.insights import feed_presences
 from railpulse.plans.jobs import Feeds
-from railpulse.session import checkpoint_root
 from railpulse.sources.alerts import ALERT_KEYS
 
 TEST_DAYS = 182
@@ -60,7 +59,6 @@ def alert_duration_forecast(spark: SparkSession, landing_dir: str, as_of=None) -
     closed since are the test: their estimates know only what the feed held before it, and how
     the alert looked when it appeared.
     """
-    checkpoint_root(spark)
     f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     cut = as_of and as_of - dt.timedelta(days=TEST_DAYS)

@@ -26,6 +26,7 @@ TRACKED_VALUES = (
     "active_period_start", "active_period_end", "duration_certainty", "header", "description",
     "cause", "effect", "severity", "created_at", "updated_at",
 )
+LONG_TEXTS = ("header", "description")
 
 
 class _Snapshots:
@@ -77,7 +78,9 @@ def alert_lifecycle_events(flat: DataFrame, pulls: DataFrame) -> DataFrame:
     """Open, update, close and reopen events per (alert, route) across successful snapshots."""
     keys = list(ALERT_KEYS)
     snaps = _Snapshots(pulls)
-    pres = _presence(flat, snaps).select(*keys, "idx", *TRACKED_VALUES)
+    # Digests stand for the long texts, which need not travel to be compared.
+    compared = [F.md5(c).alias(c) if c in LONG_TEXTS else F.col(c) for c in TRACKED_VALUES]
+    pres = _presence(flat, snaps).select(*keys, "idx", *compared)
     runs = presence_runs(pres.select(*keys, "idx"), keys)
     last = snaps.indexed.agg(F.max("idx").alias("_last"))
     opens = runs.select(

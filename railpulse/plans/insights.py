@@ -19,7 +19,6 @@ from railpulse.operators.timeline import number_snapshots
 from railpulse.plans.clock import instant
 from railpulse.plans.jobs import Feeds
 from railpulse.plans.reports import ALL_LINES, trailing_ridership
-from railpulse.session import checkpoint_root
 from railpulse.sources.alerts import ALERT_KEYS
 from railpulse.sources.landing import only_pulls
 from railpulse.sources.ridership import parse_gate_entries
@@ -157,7 +156,6 @@ def alert_rider_exposure(spark: SparkSession, landing_dir: str, as_of=None) -> D
     them. An alert on several branches of a line reaches each rider once; one that met no
     half-hour with records is left out, as are records without a clock time.
     """
-    checkpoint_root(spark)
     f = Feeds(spark, landing_dir, alert_texts=False)
     as_of = f.resolve(as_of, S.FEED_ALERTS)
     begins = F.concat_ws(" ", "service_date", F.regexp_extract("time_period", CLOCK_TIME, 0)).cast("timestamp")

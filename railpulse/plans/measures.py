@@ -145,9 +145,10 @@ def cause_effect_matrix(trailing: DataFrame) -> DataFrame:
     """Causes as rows, one column per observed effect, zeros where a pair never occurs.
 
     The effect domain is small (a code list), so it is read first and passed to
-    ``pivot`` to keep the pivot a single aggregation.
+    ``pivot`` to keep the pivot a single aggregation. The counts, one per pair of
+    codes, are kept, so that alerts are not computed again for the table itself.
     """
-    counts = cause_effect_counts(trailing)
+    counts = cause_effect_counts(trailing).checkpoint()
     effects = [r[0] for r in counts.select("alert_effect").distinct().orderBy("alert_effect").collect()]
     wide = counts.groupBy("alert_cause").pivot("alert_effect", effects).agg(F.sum("alert_count"))
     return wide.fillna(0, subset=effects) if effects else wide

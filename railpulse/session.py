@@ -20,9 +20,10 @@ REQUIRED_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library needs to an existing session."""
+    """Apply the settings the library needs to an existing session, and see that it can write checkpoints."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    checkpoint_root(spark)
     return spark
 
 
