@@ -1,8 +1,9 @@
-"""Near-duplicate vectors: spherical k-means cells, blocked cosine products inside them.
+"""Near-duplicate vectors: spherical k-means cells, compared in pairs of large blocks.
 
 Every vector is at home in the cell of its nearest centre and also visits cells whose
-centres are almost as near, so that a pair on a border still meets. Cells are compared
-in blocks of bounded size, and a block sends on one row a vector, never its pairs.
+centres are almost as near, so that a pair on a border still meets. Blocks hold
+neighbouring cells. Each pair of blocks meets in one task, so a vector moves once a
+block, however many cells it visits, and a task sends on one row a vector, never its pairs.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railpulse.llm.components import connected_components
 from railpulse.llm.storage import stored
@@ -21,7 +23,12 @@ from railpulse.llm.storage import stored
 FITTED_VECTORS = 20_000
 VECTORS_PER_CELL = 1000
 MOST_CELLS = 1000
-BLOCK = 1000
+# Vectors are dealt into this many blocks, or more where a block would outgrow its bytes.
+BLOCKS = 8
+BLOCK_BYTES = 32 << 20
+# Cosines that a task holds at once.
+PRODUCTS = 4_000_000
+
 
 def visiting_margin(cosine: float) -> float:
     """How much nearer, along the line between two centres, its home may be for a vector to visit a cell.
@@ -33,19 +40,25 @@ def visiting_margin(cosine: float) -> float:
     return (2 - 2 * cosine) ** 0.5 / 2 + 1e-9
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors in double precision; vectors without a direction are left out."""
+def _usable(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
+    """Components as bytes of their own type; vectors without a direction are left out."""
     for batch in batches:
-        ids, units = [], []
+        ids, vectors = [], []
         for vec_id, vector in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist(), strict=True):
             if vector and None not in vector:
-                values = np.array(vector, np.float64)
-                largest = np.abs(values).max()
-                if np.isfinite(largest) and largest > 0:
-                    values = values / largest
+                values = np.array(vector, kind)
+                if np.isfinite(values).all() and values.any():
                     ids.append(vec_id)
-                    units.append((values / np.linalg.norm(values)).tobytes())
-        yield pa.RecordBatch.from_pydict({"vec_id": pa.array(ids, pa.int64()), "unit": pa.array(units, pa.binary())})
+                    vectors.append(values.tobytes())
+        yield pa.RecordBatch.from_pydict({"vec_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.binary())})
+
+
+def unit_vectors(vectors: list[bytes], kind: type) -> np.ndarray:
+    """Unit vectors in double precision, from components of one length."""
+    values = np.frombuffer(b"".join(vectors), kind).reshape(len(vectors), -1).astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    return values
 
 
 def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -60,58 +73,79 @@ def spherical_kmeans(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndarr
     return centres
 
 
-def _placed(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray], margin: float) -> Iterator[pa.RecordBatch]:
-    """A row for a vector's home cell and for each cell that it visits."""
+def _at_home(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray], kind: type) -> Iterator[pa.RecordBatch]:
+    """Every vector with its length and home cell; a length without centres has one cell."""
     for batch in batches:
-        out: dict[str, list] = {"length": [], "cell": [], "home": [], "visits": [], "vec_id": [], "unit": []}
-        for vec_id, raw in zip(batch.column("vec_id").to_pylist(), batch.column("unit").to_pylist(), strict=True):
-            unit = np.frombuffer(raw)
-            own = centres.get(len(unit), unit[None, :])
-            near = own @ unit
-            home = int(near.argmax())
-            apart = np.linalg.norm(own - own[home], axis=1)
-            visits = np.flatnonzero(near[home] - near <= margin * apart).tolist()
-            for cell in visits:
-                for column, value in zip(out.values(), (len(unit), cell, home, visits, vec_id, raw), strict=True):
-                    column.append(value)
-        types = {"length": pa.int32(), "cell": pa.int32(), "home": pa.int32(), "visits": pa.list_(pa.int32()),
-                 "vec_id": pa.int64(), "unit": pa.binary()}
-        yield pa.RecordBatch.from_pydict({c: pa.array(v, types[c]) for c, v in out.items()})
-
-
-def _linked(table: pa.Table, cosine: float) -> pa.Table:
-    """Links between the visitors and the residents of one pair of blocks.
-
-    A visitor counts the residents it links to. A resident counts a visitor only where it
-    does not visit that one's home itself, as it would count it there. Every linked vector
-    names the smallest vector that it reaches inside the two blocks.
+        vectors = batch.column("vector").to_pylist()
+        lengths = np.array([len(v) for v in vectors], np.int32) // np.dtype(kind).itemsize
+        cells = np.zeros(len(vectors), np.int32)
+        for length in set(lengths.tolist()) & centres.keys():
+            same = np.flatnonzero(lengths == length)
+            cells[same] = (unit_vectors([vectors[i] for i in same], kind) @ centres[length].T).argmax(axis=1)
+        yield pa.RecordBatch.from_pydict(
+            {"length": lengths, "cell": cells, "vec_id": batch.column("vec_id"), "vector": batch.column("vector")}
+        )
+
+
+def _visits(units: np.ndarray, homes: np.ndarray, cells: np.ndarray, centres: np.ndarray, margin: float) -> np.ndarray:
+    """Which of ``cells`` every vector visits, its home included."""
+    visits = np.zeros((len(units), len(cells)), bool)
+    for home in np.unique(homes):
+        here = np.flatnonzero(homes == home)
+        across = centres[home] - centres[cells]
+        reach = margin * np.linalg.norm(across, axis=1)
+        for some in np.array_split(here, 1 + len(here) * len(cells) // PRODUCTS):
+            visits[some] = units[some] @ across.T <= reach
+    return visits
+
+
+def _join(roots: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Give the groups of each linked pair one root, the smallest of theirs."""
+    while True:
+        one, other = roots[x], roots[y]
+        apart = one != other
+        if not apart.any():
+            return
+        x, y, one, other = x[apart], y[apart], one[apart], other[apart]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
+def _linked(table: pa.Table, centres: dict[int, np.ndarray], kind: type, cosine: float) -> pa.Table:
+    """Links between two blocks, or inside one: per linked vector their number and one vector that its group shares.
+
+    Visitors of a cell are compared with those at home there. A pair whose vectors visit
+    each other's home is met twice and counts the first time.
     """
-    at_home = table["resident"].to_numpy()
-    ids = table["vec_id"].to_numpy()
-    units = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(ids), -1)
-    guests, residents = ids[~at_home], ids[at_home]
-    near = (units[~at_home] @ units[at_home].T >= cosine) & (guests[:, None] != residents[None, :])
-    count = near.sum(axis=1)
-    x, y = np.nonzero(near)
-    visits = [cells for cells, here in zip(table["visits"].to_pylist(), at_home, strict=True) if here]
-    cells = np.concatenate([np.zeros(0, np.int64), *visits]).astype(np.int64)
-    met_at_home = np.repeat(np.arange(len(visits)), [len(v) for v in visits]) * MOST_CELLS + cells
-    homes = table["home"].to_numpy()[~at_home].astype(np.int64)
-    unmet = ~np.isin(y * MOST_CELLS + homes[x], met_at_home)
-    met_here = np.bincount(y[unmet], minlength=len(residents))
-    low, other = guests.copy(), residents.copy()
-    while len(x):
-        before = low.sum(dtype=np.float64) + other.sum(dtype=np.float64)
-        np.minimum.at(other, y, low[x])
-        np.minimum.at(low, x, other[y])
-        if low.sum(dtype=np.float64) + other.sum(dtype=np.float64) == before:
-            break
-    met = near.any(axis=0)
-    return pa.table({
-        "vec_id": np.concatenate((guests[count > 0], residents[met])),
-        "n": np.concatenate((count[count > 0], met_here[met])),
-        "reached": np.concatenate((low[count > 0], other[met])),
-    })
+    units = unit_vectors(table["vector"].to_pylist(), kind)
+    ids, homes, block = (table[name].to_numpy() for name in ("vec_id", "cell", "block"))
+    own = centres.get(units.shape[1], units[:1])
+    inside = table["first"][0] == table["second"][0]
+    sides = [np.flatnonzero(block == table[name][0].as_py()) for name in ("first", "second")]
+    cells = [np.unique(homes[side]) for side in sides]
+    meetings = [(0, 0)] if inside else [(0, 1), (1, 0)]
+    margin = visiting_margin(cosine)
+    visits = {(g, r): _visits(units[sides[g]], homes[sides[g]], cells[r], own, margin) for g, r in meetings}
+    n, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+    for g, r in meetings:
+        for place, cell in enumerate(cells[r]):
+            residents = np.flatnonzero(homes[sides[r]] == cell)
+            guests = np.flatnonzero(visits[g, r][:, place])
+            for some in np.array_split(guests, 1 + len(guests) * len(residents) // PRODUCTS):
+                x, y = np.nonzero(units[sides[g][some]] @ units[sides[r][residents]].T >= cosine)
+                x, y = some[x], residents[y]
+                if inside or g == 1:
+                    met_again = visits[r, g][y, np.searchsorted(cells[g], homes[sides[g][x]])]
+                    new = ~met_again | (x < y) if inside else ~met_again
+                    x, y = x[new], y[new]
+                x, y = sides[g][x], sides[r][y]
+                others = ids[x] != ids[y]
+                x, y = x[others], y[others]
+                n += np.bincount(x, minlength=len(n)) + np.bincount(y, minlength=len(n))
+                _join(roots, x, y)
+    met = n > 0
+    return pa.table({"vec_id": ids[met], "n": n[met], "reached": ids[roots[met]]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -126,38 +160,38 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     or non-finite components, link with nothing; vectors link only within one length.
     """
     ids = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "embedding")
-    units = stored(ids.mapInArrow(_units, "vec_id long, unit binary"))
-    step = max(1, units.count() // FITTED_VECTORS)
-    sample = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(step)) == 0).select("unit").toArrow()["unit"].to_pylist()
+    kind = np.float32 if ids.schema["embedding"].dataType.elementType == T.FloatType() else np.float64
+    usable = stored(ids.mapInArrow(lambda b: _usable(b, kind), "vec_id long, vector binary"))
+    step = max(1, usable.count() // FITTED_VECTORS)
+    sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(step)) == 0).select("vector").toArrow()["vector"].to_pylist()
     centres = {}
-    for length in {len(u) for u in sample}:
-        same = np.array([np.frombuffer(u) for u in sample if len(u) == length])
-        centres[length // 8] = spherical_kmeans(same, min(MOST_CELLS, 1 + len(same) * step // VECTORS_PER_CELL))
-    placed = stored(
-        units.mapInArrow(
-            lambda b: _placed(b, centres, visiting_margin(cosine)),
-            "length int, cell int, home int, visits array<int>, vec_id long, unit binary",
-        )
+    for size in {len(v) for v in sample}:
+        same = unit_vectors([v for v in sample if len(v) == size], kind)
+        centres[same.shape[1]] = spherical_kmeans(same, min(MOST_CELLS, 1 + len(same) * step // VECTORS_PER_CELL))
+    homes = stored(
+        usable.mapInArrow(lambda b: _at_home(b, centres, kind), "length int, cell int, vec_id long, vector binary")
     )
-    sizes = placed.groupBy("length", "cell").agg(
-        F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK).alias("resident_blocks"), F.ceil(F.count("*") / BLOCK).alias("guest_blocks")
+    same_length = Window.partitionBy("length")
+    sizes = homes.groupBy("length", "cell").agg(F.count("*").alias("size")).select(
+        "length", "cell", "size",
+        (F.sum("size").over(same_length.orderBy("cell")) - F.col("size")).alias("before"),
+        F.sum("size").over(same_length).alias("all"),
     )
-    rows = placed.join(F.broadcast(sizes), ["length", "cell"])
-
-    def dealt(role: DataFrame, resident: bool) -> DataFrame:
-        """Each row once for every block of the other side."""
-        own, other = ("resident", "guest") if resident else ("guest", "resident")
-        return role.where(F.col("resident_blocks") > 0).select(
-            "length", "cell", "home", "visits", "vec_id", "unit", F.lit(resident).alias("resident"),
-            F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")).alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+    blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.col("all") * F.col("length") * np.dtype(kind).itemsize / BLOCK_BYTES))
+    # Cells follow each other through the blocks; a large one is spread over several.
+    place = F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
+    dealt = (
+        homes.join(F.broadcast(sizes), ["length", "cell"])
+        .select("length", "cell", "vec_id", "vector", blocks.alias("blocks"), F.floor(place * blocks / F.col("all")).alias("block"))
+        .select("length", "cell", "vec_id", "vector", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+        .select(
+            "length", "cell", "vec_id", "vector", "block",
+            F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
         )
-
+    )
     links = stored(
-        dealt(rows.where("home = cell"), True)
-        .unionByName(dealt(rows, False))
-        .groupBy("length", "cell", "resident_block", "guest_block")
-        .applyInArrow(lambda table: _linked(table, cosine), "vec_id long, n long, reached long")
+        dealt.groupBy("length", "first", "second")
+        .applyInArrow(lambda table: _linked(table, centres, kind, cosine), "vec_id long, n long, reached long")
     )
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")))

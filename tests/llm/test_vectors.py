@@ -7,6 +7,7 @@ from operator import mul
 import numpy as np
 import pytest
 
+from railpulse.llm import vector_dedup
 from railpulse.llm.vector_dedup import near_duplicate_vectors
 from railpulse.llm.vector_search import nearest_vectors
 
@@ -80,3 +81,30 @@ def test_every_link_counts_at_both_ends(spark, cosine):
     found = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors, cosine).collect()}
     assert expected.sum() > 500
     assert found == dict(enumerate(expected.tolist()))
+
+
+def test_vectors_move_once_a_block_however_many_cells_they_visit(spark, monkeypatch):
+    """Vectors without any structure, made up for the test, visit most of many small cells."""
+    monkeypatch.setattr(vector_dedup, "VECTORS_PER_CELL", 20)
+    received = spark.sparkContext.accumulator(0)
+    linked = vector_dedup._linked
+
+    def counted(table, *rest):
+        received.add(table.num_rows)
+        return linked(table, *rest)
+
+    monkeypatch.setattr(vector_dedup, "_linked", counted)
+    units = np.random.default_rng(5).normal(size=(2000, 16))
+    units[1000:] = units[:1000] + np.random.default_rng(6).normal(size=(1000, 16)) * 0.3
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(units.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors).collect()}
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert expected.sum() > 500
+    assert found == dict(enumerate(expected.tolist()))
+    assert len(units) < received.value <= 8 * len(units)
+
+
+def test_repeated_rows_do_not_link_with_themselves(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {r.n_links for r in near_duplicate_vectors(vectors).collect()} == {0}
