@@ -99,8 +99,10 @@ def nowcast(ridership: DataFrame, as_of) -> DataFrame:
     published ones; a line without such days like its usual day, and a new line like the
     usual day of all. The test knows nothing published after its start.
     """
+    # A row per line and day, read several times below, stands for all landed entries.
+    ridership = ridership.select("service_date", "route_name", "ridership").checkpoint()
     last = ridership.agg(F.max("service_date").alias("last"))
-    days = ridership.select("service_date", "route_name", "ridership").crossJoin(F.broadcast(last))
+    days = ridership.crossJoin(F.broadcast(last))
     in_test = F.col("service_date") > F.date_sub("last", TEST_DAYS)
     editions = F.when(in_test, F.array(F.lit("now"))).otherwise(F.array(F.lit("test"), F.lit("now")))
     known = days.where("ridership IS NOT NULL").select(

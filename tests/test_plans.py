@@ -2,7 +2,7 @@
 
 import pytest
 
-from railpulse.plans import jobs, reports
+from railpulse.plans import jobs, models, reports
 from support import data_root
 
 
@@ -64,3 +64,12 @@ def test_gate_entries_are_read_once(spark, folder, query):
     df.collect()
     final = plan(df).split("== Initial Plan ==")[0]
     assert final.count("gate_entries.parquet") == 1
+
+
+def test_gate_entry_texts_are_parsed_once_a_row(spark, folder):
+    assert plan(jobs.daily_ridership_by_pull(spark, folder)).count("from_json") == 1
+
+
+@pytest.mark.parametrize("query", [models.ridership_nowcast])
+def test_landed_entries_are_not_read_again_for_the_result(spark, folder, query):
+    assert "gate_entries.parquet" not in plan(query(spark, folder))
