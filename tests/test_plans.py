@@ -70,6 +70,6 @@ def test_gate_entry_texts_are_parsed_once_a_row(spark, folder):
     assert plan(jobs.daily_ridership_by_pull(spark, folder)).count("from_json") == 1
 
 
-@pytest.mark.parametrize("query", [models.ridership_nowcast])
+@pytest.mark.parametrize("query", [models.ridership_nowcast, jobs.late_data_lookback])
 def test_landed_entries_are_not_read_again_for_the_result(spark, folder, query):
     assert "gate_entries.parquet" not in plan(query(spark, folder))
