@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts with DuckDB inside Spark tasks.
 
-Each task keeps one in-memory DuckDB with the vocabulary and its merge table. The
+Each task keeps one in-memory DuckDB with the merge table of its vocabulary. The
 distinct words of a batch become rows of (word, position, token); a recursive query
 joins neighbours with the merge table and contracts every word's leftmost pair of
-the lowest rank until no pair is left. An ordered aggregate turns token ids back
-into bytes.
+the lowest rank until no pair is left.
 """
 
 from __future__ import annotations
@@ -53,10 +52,6 @@ WITH RECURSIVE tokens(live, word, pos, next, id) AS (
 )
 SELECT word, id FROM tokens WHERE NOT live ORDER BY word, pos
 """
-DECODE = """
-SELECT doc, string_agg(piece, '' ORDER BY pos) AS bytes
-FROM ids JOIN vocabulary USING (id) GROUP BY doc
-"""
 
 
 class ByteBpe:
@@ -75,9 +70,7 @@ class ByteBpe:
         ]
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges, strict=True))
         self._table("merges", first=first, second=second, merged=merged)
-        # One character per byte, so that text functions can hold any bytes.
-        pieces = pa.array([t.decode("latin-1") for t in ranks])
-        self._table("vocabulary", id=pa.array(ranks.values(), pa.int32()), piece=pieces)
+        self.pieces = {r: t for t, r in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self._forget()
 
@@ -157,20 +150,8 @@ class ByteBpe:
         return np.array([self.ranks[p] for p in pieces if p is not None], np.int32)
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each sequence of token ids stands for."""
-        length = np.array([len(i) for i in ids], np.int64)
-        rows = {
-            "doc": np.repeat(np.arange(len(ids), dtype=np.int32), length),
-            "pos": np.arange(length.sum()),
-            "id": np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32),
-        }
-        self.db.register("ids", pa.table(rows))
-        found = self.db.sql(DECODE).to_arrow_table()
-        self.db.unregister("ids")
-        texts = [b""] * len(ids)
-        for doc, text in zip(found["doc"].to_pylist(), found["bytes"].to_pylist(), strict=True):
-            texts[doc] = text.encode("latin-1")
-        return texts
+        """The bytes that each sequence of token ids stands for; unknown ids stand for none."""
+        return [b"".join(filter(None, map(self.pieces.get, i.tolist()))) for i in ids]
 
 
 @lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from railpulse.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents
+from railpulse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 
 TEXTS = [
     None, "", " ", "\n\n  \t x", "The trains don't stop here, it's 12:45!", "Éçouter l'été — überall; ¿qué?",
@@ -38,3 +38,11 @@ def test_same_ids_as_tiktoken_and_round_trip(spark, rank_path):
 
 def test_no_documents(spark, rank_path):
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), rank_path).count() == 0
+
+
+def test_decoding_needs_no_query(rank_path):
+    with open(rank_path, "rb") as file:
+        bpe = ByteBpe(file.read())
+    ids = bpe.encode(["The trains, été", ""])
+    bpe.db.close()
+    assert bpe.decode([*ids, np.array([10**6])]) == ["The trains, été".encode(), b"", b""]
