@@ -66,7 +66,7 @@ class RefreshPass:
 
     def alerts(self) -> DataFrame:
         stage = self.tables.replace("stage_alerts", self.feeds.alert_stage(self.as_of))
-        updates = layers.bronze_alerts(self.feeds.alert_flat(pulls=self.new_pulls_of(S.FEED_ALERTS)))
+        updates = self.feeds.alert_bronze(pulls=self.new_pulls_of(S.FEED_ALERTS))
         bronze = self.tables.merge("bronze_alerts", updates, newest=NEWEST)
         return store_silver_alerts(self.tables, bronze, stage, self.as_of)
 

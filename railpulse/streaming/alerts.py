@@ -51,10 +51,10 @@ class AlertSnapshotState:
         before = applied.agg(F.unix_micros(F.max("pulled_at"))).first()[0] if applied is not None else None
         as_of = from_micros(max(newest["t"], before or newest["t"]))
         rows = rows_of_pulls(tables.spark.read.parquet(self.rows_dir), pulls)
-        flat = alert_feed.flatten_alerts(rows, pulls)
-        bronze = tables.merge("bronze_alerts", layers.bronze_alerts(flat), newest=NEWEST)
+        bronze = tables.merge("bronze_alerts", alert_feed.latest_alerts(rows, pulls), newest=NEWEST)
         if before is None or newest["t"] >= before:
-            stage = tables.replace("stage_alerts", alert_feed.stage_rows(flat.filter(F.col("pull_id") == F.lit(newest["id"]))))
+            snapshot = alert_feed.flatten_alerts(rows.filter(F.col("pull_id") == F.lit(newest["id"])), pulls)
+            stage = tables.replace("stage_alerts", alert_feed.stage_rows(snapshot))
         else:
             stage = tables.read("stage_alerts")
         store_silver_alerts(tables, bronze, stage, as_of)

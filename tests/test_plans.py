@@ -2,7 +2,8 @@
 
 import pytest
 
-from railpulse.plans import jobs, models, reports
+from railpulse.plans import jobs, layers, models, reports
+from railpulse.sources.alerts import ALERT_KEYS, STAGE_ALERT_COLUMNS
 from support import data_root
 
 
@@ -73,3 +74,12 @@ def test_gate_entry_texts_are_parsed_once_a_row(spark, folder):
 @pytest.mark.parametrize("query", [models.ridership_nowcast, jobs.late_data_lookback])
 def test_landed_entries_are_not_read_again_for_the_result(spark, folder, query):
     assert "gate_entries.parquet" not in plan(query(spark, folder))
+
+
+def test_earlier_appearances_of_alerts_are_not_shuffled(spark, folder):
+    feeds = jobs.Feeds(spark, folder)
+    newest = feeds.alert_bronze(feeds.resolve(None))
+    assert plan(newest).count("Exchange hashpartitioning") == 1
+    staged = layers.latest_staged(feeds.alert_flat(), ALERT_KEYS, STAGE_ALERT_COLUMNS)
+    assert newest.count() > 0
+    assert newest.exceptAll(staged).isEmpty() and staged.exceptAll(newest).isEmpty()
