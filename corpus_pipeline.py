@@ -17,7 +17,7 @@ from railpulse.llm.language_id import UNDETERMINED, identify_languages, learn_pr
 from railpulse.llm.ngram_join import near_duplicate_groups
 from railpulse.llm.personal_data import redact
 from railpulse.llm.source_mixing import mix_sources, tempered_weights
-from railpulse.llm.storage import stored
+from railpulse.llm.storage import limit_batches, stored
 
 # A text this far from every profile has next to no common n-gram with any language.
 LEAST_LANGUAGE_SCORE = 0.05
@@ -28,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Where no document is labelled there is nothing to compare with, and all that have a letter stay.
     """
+    limit_batches(spark)
     if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, learn_profiles(docs))
@@ -73,6 +74,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, with the bytes they decode to."""
+    limit_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return encode_documents(docs, ranks, decode=True)
 

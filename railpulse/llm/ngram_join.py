@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from railpulse.llm.components import connected_components
 from railpulse.llm.shingles import shingle_set
-from railpulse.llm.storage import stored
+from railpulse.llm.storage import limit_batches, stored
 
 # A shingle counts as frequent from one in this many documents on, so there are at
 # most FREQUENT_SHARE times the mean set size of them, whatever the corpus holds.
 FREQUENT_SHARE = 20_000
 MOST_MATCHES = 4
+# Shingles that a task sorts together to find the frequent ones, 32 MB.
+SHINGLES_AT_ONCE = 1 << 22
 # Bits of the map that tells tasks which documents have candidates, 8 MB at most.
 MAP_BITS = 1 << 26
 
@@ -45,6 +47,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``doc_id`` reachable by links, itself included). Null texts and texts without
     words have no shingles and stay alone; equal sets always link.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     frequent = _frequent_shingles(texts, width)
     profiles = stored(
@@ -73,30 +76,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and the number of documents that hold each.
 
-    Every document is counted. Counts are pre-aggregated per batch; a shingle that
-    stays under half its share of a batch adds nothing there, so counts are lower
-    bounds. They only set the order of shingles and the choice of prefix lengths.
+    Every document is counted, but a task's counts leave out shingles that are rare in
+    some of its portions, so they are lower bounds. They only set the order of shingles
+    and the choice of prefix lengths.
     """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(t.as_py(), width) for t in batch.column("text")]
-            least = max(2, len(found) / (2 * FREQUENT_SHARE))
-            ordered = np.concatenate([*found, np.zeros(0, np.uint64)])
-            del found
-            ordered.sort()
-            # Leaves out one occurrence of each shingle, and with it those that occur once.
-            shingles, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-            keep = repeats + 1 >= least
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[keep].view(np.int64)), pa.array(repeats[keep].astype(np.int64) + 1)],
-                ["shingle", "n"],
-            )
-
     total = texts.count()
     rows = (
         texts.select("text")
-        .mapInArrow(counted, "shingle long, n long")
+        .mapInArrow(lambda batches: _repeated_shingles(batches, width), "shingle long, n long")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= max(2, total / FREQUENT_SHARE))
@@ -107,6 +94,43 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
     return shingles[order], rows.column("n").to_numpy()[order]
 
 
+def _repeated_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Shingles that several texts of a portion hold, and how many do.
+
+    A shingle that stays under half its share of a portion adds nothing there.
+    """
+    for ordered, texts in _portions(batches, width):
+        ordered.sort()
+        # Whether a shingle equals the one before it: this changes at both ends of every run of equal ones.
+        same = np.concatenate(([False], ordered[1:] == ordered[:-1], [False]))
+        ends = np.flatnonzero(same[1:] != same[:-1])
+        counts = ends[1::2] - ends[::2] + 1
+        keep = counts >= max(2, texts / (2 * FREQUENT_SHARE))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ordered[ends[::2][keep]].view(np.int64)), pa.array(counts[keep])], ["shingle", "n"]
+        )
+
+
+def _portions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The shingle sets of many texts one after another, and the number of these texts.
+
+    All portions share one array of ``SHINGLES_AT_ONCE``, so each is to be used before
+    the next is asked for. A larger set makes a portion of its own.
+    """
+    room, end, texts = np.empty(SHINGLES_AT_ONCE, np.uint64), 0, 0
+    for text in (text for batch in batches for text in batch.column("text")):
+        found = shingle_set(text.as_py(), width)
+        if end + len(found) > len(room):
+            yield room[:end], texts
+            end = texts = 0
+        if len(found) > len(room):
+            yield found, 1
+            continue
+        room[end : end + len(found)] = found
+        end, texts = end + len(found), texts + 1
+    yield room[:end], texts
+
+
 def _profiles(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray, counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
@@ -265,7 +289,7 @@ def _packed_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            found = [pack((t or "").encode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
+            found = [pack((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "packed"])
 
     place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))

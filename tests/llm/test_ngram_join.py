@@ -3,9 +3,15 @@
 import itertools
 import random
 import re
+import tracemalloc
+from collections import Counter
 
+import pyarrow as pa
+
+from railpulse.llm import ngram_join
 from railpulse.llm.ngram_join import near_duplicate_groups
 from railpulse.llm.shingles import shingle_set
+from railpulse.llm.storage import BATCH_BYTES
 
 
 def plain_set(text, width):
@@ -75,3 +81,43 @@ def test_no_documents(spark):
 def test_shingle_hashes_separate_what_words_separate():
     texts = [t for t in made_up_texts().values() if t]
     assert [len(shingle_set(t, 4)) for t in texts] == [len(plain_set(t, 4)) for t in texts]
+
+
+def test_repeated_shingles_are_counted_in_portions(monkeypatch):
+    texts = list(made_up_texts().values())
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(t, pa.string())}) for t in (texts[:50], [], texts[50:])]
+
+    def counted():
+        return [(s, n) for b in ngram_join._repeated_shingles(iter(batches), 4) for s, n in zip(*b.to_pydict().values())]
+
+    held = Counter(s for t in texts for s in shingle_set(t, 4).view("int64").tolist())
+    assert dict(counted()) == {s: n for s, n in held.items() if n > 1}
+    monkeypatch.setattr(ngram_join, "SHINGLES_AT_ONCE", 250)
+    sums = Counter()
+    for shingle, n in counted():
+        sums[shingle] += n
+    assert sums and all(2 <= n <= held[s] for s, n in sums.items())
+
+
+def test_counting_shingles_takes_no_more_memory_for_more_texts():
+    words = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(words[i % 2000 :] + words[: i % 2000]) for i in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in ngram_join._repeated_shingles(iter([batch]), 4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 64e6
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('many words ', 50000) || id AS text").coalesce(1)
+    near_duplicate_groups(docs)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    assert max(r.size for r in docs.mapInArrow(sizes, "size long").collect()) < BATCH_BYTES + 1_000_000
