refresh_layers: copy an alert once a route, not once a stop

Symptom: refreshing the layers spills to disk while it picks each alert's newest entry.
Evidence: an alert names its route again for every stop. Each name made a copy of the whole entry, header and description included, and every copy was sorted: 1,458,674 rows for 571,557 pairs of entry and route.
Fix: take an entry's distinct routes before making a row of each; all stops of a route gave the same values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1035 -> 733 s, shuffle 0.46 -> 0.46 GB, spill 0.04 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 907 -> 421 MB; at 6 GB of input CPU 4104 -> 3251 s, shuffle 2.82 -> 2.82 GB, spill 2.08 -> 0.89 GB, read 7.65 -> 7.65 GB, longest task 75 -> 59 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 1009 -> 984 s, shuffle 0.46 -> 0.46 GB, spill 0.04 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 907 -> 421 MB.

@@ -43,18 +43,22 @@ STAGE_ALERT_COLUMNS = tuple(f.name for f in STAGE_ALERTS_SCHEMA.fields)
 def _qualifying_entries(
     snapshots: DataFrame, pulls: DataFrame, routes: Sequence[str], excluded_effects: Sequence[str], small_pulls: bool
 ) -> DataFrame:
-    """One untyped row per entry of the given pulls and qualifying route that it informs, repeats included."""
+    """One untyped row per entry of the given pulls and qualifying route that it informs, repeated entries included.
+
+    An entry lists a route once for each of its stops. It is copied once a route, so that
+    picking an entry per key does not sort its texts once a stop.
+    """
     effect = F.col("attributes.effect")
     entries = only_pulls(snapshots, pulls, small_pulls).filter(effect.isNull() | ~effect.isin(*excluded_effects))
     exploded = entries.select(
         "pull_id", "pulled_at", "page_no", "pos", "id", "attributes",
-        F.posexplode("attributes.informed_entity").alias("entity_pos", "entity"),
-    ).filter(F.col("entity.route").isin(*routes))
+        F.explode(F.array_distinct("attributes.informed_entity.route")).alias("route"),
+    ).filter(F.col("route").isin(*routes))
     return exploded.select(
         "pull_id",
         F.col("id").alias("alert_id"),
-        F.col("entity.route").alias("route"),
-        "page_no", "pos", "entity_pos",
+        "route",
+        "page_no", "pos",
         F.get(F.col("attributes.active_period"), 0).alias("period"),
         F.col("attributes.duration_certainty").alias("duration_certainty"),
         F.col("attributes.header").alias("header"),
@@ -97,12 +101,11 @@ def flatten_alerts(
 ) -> DataFrame:
     """One typed row per (pull, alert, qualifying route) for the given (successful) pulls.
 
-    Repeats — several stops on one route, an id listed twice, a pull landed
-    twice — keep the first in page, position and entity order. Period bounds
-    come from the first active period only.
+    Repeats — an id listed twice, a pull landed twice — keep the first in page
+    and position order. Period bounds come from the first active period only.
     """
     entries = _qualifying_entries(snapshots, pulls, routes, excluded_effects, small_pulls)
-    return _typed(first_per_key(entries, ["pull_id", "alert_id", "route"], ["page_no", "pos", "entity_pos"]))
+    return _typed(first_per_key(entries, ["pull_id", "alert_id", "route"], ["page_no", "pos"]))
 
 
 def latest_alerts(
@@ -118,7 +121,7 @@ def latest_alerts(
     before anything is shuffled or parsed, so its earlier appearances go nowhere.
     """
     entries = _qualifying_entries(snapshots, pulls, routes, excluded_effects, small_pulls)
-    order = ["pulled_at", "pull_id", *[-F.col(c) for c in ("page_no", "pos", "entity_pos")]]
+    order = ["pulled_at", "pull_id", *[-F.col(c) for c in ("page_no", "pos")]]
     return _typed(latest_per_key(entries, ALERT_KEYS, order)).select(*STAGE_ALERT_COLUMNS)
 
 

@@ -7,6 +7,8 @@ import pytest
 
 from landing import LandingBuilder, alert, ts
 from railpulse.plans import jobs
+from railpulse.settings import EXCLUDED_EFFECTS, RAPID_TRANSIT_ROUTES
+from railpulse.sources import alerts as alert_feed
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,31 @@ def test_flatten_alert_grain(spark, feeds):
     assert rows[("A1", "Red")]["effect"] is None
 
 
+def test_an_entry_is_sorted_once_a_route_not_once_a_stop(spark, feeds):
+    f = jobs.Feeds(spark, feeds)
+    pulls = f.ok_pulls("alerts")
+    entries = alert_feed._qualifying_entries(f.table("alert_snapshots"), pulls, RAPID_TRANSIT_ROUTES, EXCLUDED_EFFECTS, True)
+    copies = sorted((r["alert_id"], r["pos"], r["route"]) for r in entries.where("alert_id = 'A1'").collect())
+    assert copies == [("A1", 0, "Green-B"), ("A1", 0, "Red"), ("A1", 6, "Red")]
+
+
+def test_repeated_and_incomplete_alert_entries(spark, tmp_path):
+    b = LandingBuilder()
+    nowhere = alert("N1", [])
+    nowhere["attributes"] = (None, *nowhere["attributes"][1:])
+    b.alert_pull(ts("2024-05-01 10:00"), [alert("R1", ["Red", "Blue"], header="old"), alert(None, ["Red", "Red"], header=None)])
+    b.alert_pull(ts("2024-05-01 11:00"), [
+        alert("R1", ["Red", "Red"], header="first"), alert("R1", ["Red"], header="second"), nowhere, alert("N2", [None]),
+    ])
+    folder = b.write(spark, str(tmp_path))
+    flat = {(r["pull_id"], r["alert_id"], r["route"], r["header"]) for r in jobs.flatten_alerts(spark, folder).collect()}
+    assert flat == {
+        (1000, "R1", "Red", "old"), (1000, "R1", "Blue", "old"), (1000, None, "Red", None), (1001, "R1", "Red", "first"),
+    }
+    newest = {(r["alert_id"], r["route"], r["header"]) for r in jobs.Feeds(spark, folder).alert_bronze().collect()}
+    assert newest == {("R1", "Red", "first"), ("R1", "Blue", "old"), (None, "Red", None)}
+
+
 def test_periods_and_timestamps(spark, feeds):
     rows = {r["alert_id"]: r for r in jobs.stage_alerts(spark, feeds).collect()}
     assert rows["A3"]["active_period_start"] == dt.datetime(2024, 5, 2, 9, 30)
