kpi_history: carry only the values that are counted

Symptom: the history of headline counts spills to disk while it flattens the alert feed.
Evidence: the first entry of each snapshot, alert and route was picked from whole rows with header, description and timestamps as text, though the counts need four instants.
Fix: flatten_alerts reads the timestamps first and takes only the values a caller asks for; the others are neither sorted nor shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 582 s, shuffle 2.47 -> 1.12 GB, spill 0.24 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1042 -> 139 MB; at 6 GB of input CPU 2991 -> 2050 s, shuffle 17.43 -> 7.54 GB, spill 12.48 -> 0.00 GB, read 3.07 -> 4.13 GB, longest task 58 -> 35 s, peak JVM execution memory of a task 1209 -> 538 MB; with hot keys, at 1 GB of input CPU 690 -> 617 s, shuffle 2.39 -> 1.16 GB, spill 0.22 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 907 -> 190 MB.

@@ -27,6 +27,8 @@ TRACKED_VALUES = (
     "cause", "effect", "severity", "created_at", "updated_at",
 )
 LONG_TEXTS = ("header", "description")
+# The values of an alert that decide whether it counts as active or upcoming.
+COUNTED_VALUES = ("active_period_start", "active_period_end", "created_at", "ingestion_timestamp")
 
 
 class _Snapshots:

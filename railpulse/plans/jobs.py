@@ -92,9 +92,11 @@ class Feeds:
         return to_utc(as_of) if as_of is not None else self.default_as_of(feed)
 
     # -------------------------------------------------------- alerts
-    def alert_flat(self, as_of=None, pulls: DataFrame | None = None) -> DataFrame:
+    def alert_flat(
+        self, as_of=None, pulls: DataFrame | None = None, values: Sequence[str] = alert_feed.STAGE_ALERT_COLUMNS[2:]
+    ) -> DataFrame:
         pulls = self.ok_pulls(S.FEED_ALERTS, as_of) if pulls is None else pulls
-        return alert_feed.flatten_alerts(self.table("alert_snapshots"), pulls, small_pulls=self.small)
+        return alert_feed.flatten_alerts(self.table("alert_snapshots"), pulls, small_pulls=self.small, values=values)
 
     def alert_stage_pull(self, as_of) -> int | None:
         newest_at, newest_id = self.newest_pulls().get(S.FEED_ALERTS, (None, None))
@@ -445,7 +447,8 @@ def kpi_history(spark: SparkSession, landing_dir: str, lines: Sequence[str] = S.
     from railpulse.plans import history
 
     f = Feeds(spark, landing_dir)
-    return history.kpi_history(f.alert_flat(), f.ok_pulls(S.FEED_ALERTS), lines)
+    flat = f.alert_flat(values=history.COUNTED_VALUES)
+    return history.kpi_history(flat, f.ok_pulls(S.FEED_ALERTS), lines)
 
 
 def late_data_lookback(spark: SparkSession, landing_dir: str, store: str | None = None) -> DataFrame:

@@ -72,8 +72,9 @@ def _qualifying_entries(
     )
 
 
-def _typed(entries: DataFrame) -> DataFrame:
+def _typed(entries: DataFrame, *keep: str) -> DataFrame:
     return entries.select(
+        *keep,
         "pull_id",
         "alert_id",
         "route",
@@ -98,14 +99,18 @@ def flatten_alerts(
     routes: Sequence[str] = RAPID_TRANSIT_ROUTES,
     excluded_effects: Sequence[str] = EXCLUDED_EFFECTS,
     small_pulls: bool = False,
+    values: Sequence[str] = STAGE_ALERT_COLUMNS[2:],
 ) -> DataFrame:
     """One typed row per (pull, alert, qualifying route) for the given (successful) pulls.
 
     Repeats — an id listed twice, a pull landed twice — keep the first in page
     and position order. Period bounds come from the first active period only.
+    Nearly every row is kept, so all are typed and cut to ``values`` before the
+    first is picked, which sorts whole rows.
     """
     entries = _qualifying_entries(snapshots, pulls, routes, excluded_effects, small_pulls)
-    return _typed(first_per_key(entries, ["pull_id", "alert_id", "route"], ["page_no", "pos"]))
+    keys, order = ["pull_id", *ALERT_KEYS], ["page_no", "pos"]
+    return first_per_key(_typed(entries, *order).select(*keys, *values, *order), keys, order).drop(*order)
 
 
 def latest_alerts(

@@ -43,6 +43,12 @@ def test_scan_reads_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<pull_id:bigint>" in text
 
 
+def test_kpi_history_carries_only_what_it_counts(spark, folder):
+    text = plan(jobs.kpi_history(spark, folder))
+    assert "created_at" in text
+    assert "description" not in text and "severity" not in text
+
+
 def test_interval_count_has_no_pair_join(spark, folder):
     text = plan(jobs.line_alert_counts(spark, folder))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
